@@ -49,7 +49,10 @@ def scan_csv_records(lines: DataFrame) -> DataFrame:
     is_data = (F.col("line_no") > 1) & (F.col("line") != F.lit(""))
     # A repeated line counts once: only the first copy of a line number is counted.
     counted = is_data & F.coalesce(F.lag("line_no").over(in_file) != F.col("line_no"), F.lit(True))
-    ranked = (lines.select("file_name", "line_no", "landed_at", "line")
+    # Lines are split into cells before the shuffle, in the scan tasks, so the
+    # per-file tasks after it only rank rows and attach the header.
+    split = lines.select("file_name", "line_no", "landed_at", "line", split_cells(F.col("line")).alias("_cells"))
+    ranked = (split
               .withColumn("header", F.first(F.when(F.col("line_no") == 1, F.col("line")), ignorenulls=True)
                           .over(running))
               .withColumn("counted", counted.cast("int")))
@@ -57,9 +60,8 @@ def scan_csv_records(lines: DataFrame) -> DataFrame:
     data = (ranked.filter(is_data & F.col("header").isNotNull())
             .dropDuplicates(["file_name", "line_no"]))
     header = F.when(F.col("header").startswith(_BOM), F.substring("header", 2, 1 << 30)).otherwise(F.col("header"))
-    split = data.select("file_name", "line_no", "landed_at", "index",
-                        split_cells(header).alias("_names"), split_cells(F.col("line")).alias("_cells"))
-    return split.select("file_name", "line_no", "landed_at", "index",
+    named = data.select("file_name", "line_no", "landed_at", "index", split_cells(header).alias("_names"), "_cells")
+    return named.select("file_name", "line_no", "landed_at", "index",
                         _cells_map(F.col("_names"), F.col("_cells")).alias("cells"))
 
 
