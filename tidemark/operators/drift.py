@@ -170,3 +170,11 @@ def low_confidence_drift(logs: DataFrame, below: float = 0.8) -> DataFrame:
     ranked = with_position(low, F.date_trunc("day", "detected_at"),
                            [F.col("detected_at").desc(), F.col("log_id").asc()], bucket_descending=True)
     return ranked.select("position", "log_id", "source", "schema_name", "confidence_score", "detected_at")
+
+
+# Reference SQL (DuckDB dialect) for the low-confidence listing, used by the tests.
+LOW_CONFIDENCE_DRIFT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY detected_at DESC, log_id) AS INTEGER) AS position,
+       log_id, source, schema_name, confidence_score, detected_at
+FROM (SELECT DISTINCT * FROM drift_logs) WHERE confidence_score < 0.8
+"""

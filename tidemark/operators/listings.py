@@ -115,3 +115,9 @@ def market_cap_distribution(coins: DataFrame, source: str = S.MARKET) -> DataFra
 def source_health(checkpoints: DataFrame) -> DataFrame:
     return checkpoints.select("source", "status", "last_successful_run", "last_cursor", "records_processed",
                               "updated_at")
+
+
+# Reference SQL (DuckDB dialect) for the checkpoint health report, used by the tests.
+SOURCE_HEALTH_SQL = """
+SELECT source, status, last_successful_run, last_cursor, records_processed, updated_at FROM etl_checkpoints
+"""

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.runs import RUN_LEDGER_SQL
+
 
 def _since(as_of: datetime, hours: int = 24):
     return F.lit(as_of - timedelta(hours=hours)).cast("timestamp")
@@ -130,3 +132,26 @@ def exposition_text(metrics: DataFrame) -> DataFrame:
     samples = metrics.select("metric", F.lit(2).alias("kind"), "line")
     return (headers.unionByName(samples).withColumn("family", rank[F.col("metric")])
             .orderBy("family", "kind", "line").select("line"))
+
+
+# Reference SQL (DuckDB dialect) for the metric families, used by the tests.
+
+_AS_OF_SQL = "TIMESTAMPTZ '2026-11-30 00:00:00+00'"
+_LOGS_SQL = "(SELECT DISTINCT * FROM drift_logs)"
+
+ETL_RUNS_TOTAL_SQL = f"WITH runs AS ({RUN_LEDGER_SQL}) SELECT source, status, count(*) AS value FROM runs GROUP BY ALL"
+ETL_RECORDS_PROCESSED_TOTAL_SQL = (f"WITH runs AS ({RUN_LEDGER_SQL}) SELECT source, "
+                                   "CAST(sum(COALESCE(records_processed, 0)) AS BIGINT) AS value FROM runs "
+                                   "WHERE status = 'success' GROUP BY source")
+ETL_DURATION_SECONDS_AVG_SQL = (f"WITH runs AS ({RUN_LEDGER_SQL}) SELECT source, "
+                                "round_even(avg(CAST(duration_seconds AS DOUBLE)), 2) AS value FROM runs "
+                                "WHERE status = 'success' AND duration_seconds IS NOT NULL GROUP BY source")
+ETL_LAST_RUN_TIMESTAMP_SQL = (f"WITH runs AS ({RUN_LEDGER_SQL}) SELECT source, "
+                              "CAST(floor(epoch(max(started_at))) AS BIGINT) AS value FROM runs GROUP BY source")
+ETL_FAILURES_24H_SQL = (f"WITH runs AS ({RUN_LEDGER_SQL}) SELECT source, count(*) AS value FROM runs "
+                        f"WHERE status = 'failed' AND started_at >= {_AS_OF_SQL} - INTERVAL 24 HOUR GROUP BY source")
+SCHEMA_DRIFT_EVENTS_TOTAL_SQL = f"SELECT source, count(*) AS value FROM {_LOGS_SQL} GROUP BY source"
+SCHEMA_DRIFT_CONFIDENCE_AVG_SQL = (f"SELECT source, round_even(COALESCE(avg(CAST(confidence_score AS DOUBLE)), 0), 3) "
+                                   f"AS value FROM {_LOGS_SQL} GROUP BY source")
+SCHEMA_DRIFT_EVENTS_24H_SQL = (f"SELECT source, count(*) AS value FROM {_LOGS_SQL} "
+                               f"WHERE detected_at >= {_AS_OF_SQL} - INTERVAL 24 HOUR GROUP BY source")

@@ -196,3 +196,56 @@ def consecutive_run_anomalies(runs: DataFrame) -> DataFrame:
     return with_changes.select("source", "run_id", "previous_run_id", "records_change", "duration_change",
                                "duration_change_pct", "status_changed",
                                _anomalies("older", "newer").alias("anomalies"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their landed names) used
+# by the tests to check the DataFrame jobs on real data.
+RUN_LEDGER_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+fin AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at DESC, event_id DESC) AS rn
+                       FROM e WHERE status IN ('success', 'failed')) WHERE rn = 1),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY recorded_at DESC, event_id DESC) AS rn
+                      FROM e WHERE status = 'started') WHERE rn = 1),
+ids AS (SELECT DISTINCT run_id FROM e)
+SELECT ids.run_id,
+       CASE WHEN fin.run_id IS NULL THEN st.source ELSE fin.source END AS source,
+       CASE WHEN fin.run_id IS NULL THEN st.status ELSE fin.status END AS status,
+       CASE WHEN fin.run_id IS NULL THEN st.records_processed ELSE fin.records_processed END AS records_processed,
+       CASE WHEN fin.run_id IS NULL THEN st.records_failed ELSE fin.records_failed END AS records_failed,
+       CASE WHEN fin.run_id IS NULL THEN st.duration_seconds ELSE fin.duration_seconds END AS duration_seconds,
+       CASE WHEN fin.run_id IS NULL THEN st.error_message ELSE fin.error_message END AS error_message,
+       COALESCE(st.started_at, fin.started_at) AS started_at,
+       CASE WHEN fin.run_id IS NULL THEN st.completed_at ELSE fin.completed_at END AS completed_at
+FROM ids LEFT JOIN fin ON fin.run_id = ids.run_id LEFT JOIN st ON st.run_id = ids.run_id
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH runs AS ({RUN_LEDGER_SQL}),
+agg AS (SELECT source, count(*) AS total_runs, count(*) FILTER (WHERE status = 'success') AS successful_runs,
+               COALESCE(sum(COALESCE(records_processed, 0)) FILTER (WHERE status = 'success'), 0) AS recs,
+               max(completed_at) FILTER (WHERE status = 'success') AS last_successful_run,
+               max(completed_at) FILTER (WHERE status = 'failed') AS last_failed_run,
+               avg(CAST(duration_seconds AS DOUBLE)) FILTER (WHERE status = 'success') AS mean_duration
+        FROM runs GROUP BY source)
+SELECT source, total_runs, successful_runs, total_runs - successful_runs AS failed_runs,
+       CAST(recs AS BIGINT) AS total_records_processed, last_successful_run, last_failed_run,
+       CASE WHEN mean_duration = 0 THEN NULL ELSE mean_duration END AS average_duration_seconds
+FROM agg
+"""
+
+RECENT_RUNS_SQL = f"""
+WITH runs AS ({RUN_LEDGER_SQL})
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC, run_id) AS INTEGER) AS position, run_id, source, status,
+       records_processed, duration_seconds, started_at, completed_at
+FROM runs ORDER BY started_at DESC, run_id LIMIT 10
+"""
+
+LIST_FAILED_MARKET_RUNS_SQL = f"""
+WITH runs AS ({RUN_LEDGER_SQL}),
+m AS (SELECT * FROM runs WHERE source = 'coingecko' AND status = 'failed')
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY started_at DESC, run_id) AS INTEGER) AS position, run_id, source, status,
+         records_processed, records_failed, duration_seconds, started_at, completed_at,
+         (SELECT count(*) FROM m) AS total_count
+  FROM m) WHERE position <= 10
+"""

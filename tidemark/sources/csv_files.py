@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Split on commas that are outside double quotes (an even number of quotes follows).
 _CELL_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _QUOTED = r'^"(?s)(.*)"$'
-_BOM = "﻿"
+_BOM = "\ufeff"
 
 
 def split_cells(line: Column) -> Column:
