@@ -8,11 +8,9 @@ from tidemark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="tidemark-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidemark-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    folder = tempfile.mkdtemp(prefix="tidemark-tests-")
+    session = build_session("local[4]", app_name="tidemark-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": folder})
     yield session
     session.stop()
 
