@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -42,7 +43,7 @@ def test_rename_warning_and_log(spark):
     assert first.warnings == ["Possible field rename: 'current_price' → 'currentPrice' (confidence: 96.0%)"]
     second = reports.filter("ordinal = 1").first()
     assert second.warnings == ["High missing field ratio: 87.5% (7/8 fields missing)"]
-    log = drift.drift_log(reports, __import__("datetime").datetime(2026, 11, 30)).first()
+    log = drift.drift_log(reports, datetime(2026, 11, 30)).first()
     assert log.fuzzy_matches["current_price"]["matched_to"] == "currentPrice"
     assert str(log.confidence_score) == "1.000"
 
@@ -65,7 +66,7 @@ def test_batch_summary_uses_first_records(spark):
     assert (out[7].sample_count, out[7].drift_count) == (3, 1)
     assert out[7].avg_confidence == pytest.approx((1.0 + 0.667 + 0.333) / 3)
     assert out[8].sample_count == 0 and out[8].avg_confidence is None and not out[8].drift_detected
-    assert drift.drift_log(reports, __import__("datetime").datetime(2026, 11, 30)).count() == 0
+    assert drift.drift_log(reports, datetime(2026, 11, 30)).count() == 0
 
 
 def test_low_confidence_positions_match_brute_force(spark):
