@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shared_uri(spark: SparkSession, label: str) -> str:
+    """URI of a new folder in the shared folder, for files that tasks write themselves."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
+
+
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; a null text has none."""
     return F.coalesce(text.cast("binary"), F.lit(b""))
