@@ -1,9 +1,9 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from tidemark.llm.source_mix import mix_sources, source_targets
+from tidemark.llm.source_mix import mix_sources, mixed_documents, source_targets
 
 SCHEMA = "doc_id long, text string, source string, target string"
 
@@ -51,6 +51,10 @@ def test_mix_meets_every_target(spark):
     assert target == pytest.approx(filled_by_hand(sizes))
     assert all(abs(taken[s] - target[s]) <= 2 for s in sizes)
 
+    copies = Counter(r.doc_id for r in mixed_documents(docs).collect())
+    parts = {r.doc_id: r.taken / r.size for r in got if r.size}
+    assert all(copies[i] >= part > copies[i] - 1 or part == copies[i] == 0 for i, part in parts.items() if i != rows[0][0])
+
 
 def test_empty_table_and_wordless_sources(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0

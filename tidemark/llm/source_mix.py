@@ -53,6 +53,47 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                     F.least("room", F.coalesce(F.col("part") * F.col("weight"), F.col("room"))).alias("target")))
 
 
+def _hash() -> Column:
+    return F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long")).bitwiseAND(F.lit((1 << LEVEL_BITS * LEVELS) - 1))
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    return stored(documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        word_count(F.col("text")).alias("size"), _hash().alias("hash")), "sizes")
+
+
+def mix_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
+             max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """One row per source: all its documents are taken ``epochs`` times, and once more below the hash ``edge``.
+
+    At the edge itself ``edge_share`` of the words is taken.  ``sizes`` has
+    ``source``, ``size`` and ``hash``.
+    """
+    targets = source_targets(sizes, weights, share, max_epochs)
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    plan = stored(targets.withColumn("epochs", epochs).withColumn(
+        "budget", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn(
+        "edge", F.lit(0).cast("long")), "mix-plan")
+    for level in range(1, LEVELS + 1):
+        rest = LEVEL_BITS * (LEVELS - level)
+        bounds = plan.select(F.col("source").alias("of"), "budget", "edge")
+        buckets = (sizes.join(bounds, F.col("source").eqNullSafe(F.col("of"))
+                              & (F.shiftright("hash", rest + LEVEL_BITS) == F.col("edge")))
+                   .groupBy("of", F.shiftright("hash", rest).alias("key"))
+                   .agg(F.sum("size").alias("words"), F.first("budget").alias("budget")))
+        # At most 2^16 buckets a source, whatever the number of documents.
+        before = F.sum("words").over(Window.partitionBy("of").orderBy("key")) - F.col("words")
+        last = (buckets.withColumn("before", before).filter("before <= budget").groupBy("of")
+                .agg(F.max(F.struct("key", "before", "words")).alias("last")))
+        plan = stored(plan.join(last, plan.source.eqNullSafe(last.of), "left").select(
+            "source", "source_size", "target", "epochs",
+            F.greatest(F.col("budget") - F.coalesce("last.before", F.lit(0)), F.lit(0.0)).alias("budget"),
+            F.coalesce("last.key", F.lit(-1)).alias("edge"), F.col("last.words").alias("words")), "mix-plan")
+    share_of_edge = F.when(F.col("words") > 0, F.least(F.lit(1.0), F.col("budget") / F.col("words"))).otherwise(0.0)
+    return plan.select(F.col("source").alias("of"), "source_size", "target", "epochs", "edge", share_of_edge.alias("edge_share"))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                 max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Per document the words that the mix takes from it, repeats counted.
@@ -65,41 +106,24 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     its own, the last.  Repeated rows share one hash: those at a threshold give
     equal parts.  The choice depends on ids and sizes alone, so reruns agree.
     """
-    low_bits = LEVEL_BITS * LEVELS
-    sizes = stored(documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.lit("mix"), "doc_id").bitwiseAND(F.lit((1 << low_bits) - 1)).alias("hash")), "sizes")
-    targets = source_targets(sizes, weights, share, max_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = stored(targets.withColumn("epochs", epochs).withColumn(
-        "budget", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn(
-        "prefix", F.lit(0).cast("long")), "mix-plan")
-
-    for level in range(1, LEVELS + 1):
-        rest = low_bits - LEVEL_BITS * level
-        key = F.shiftright("hash", rest)
-        edge = plan.select(F.col("source").alias("of"), "budget", "prefix")
-        buckets = (sizes.join(edge, F.col("source").eqNullSafe(F.col("of"))
-                              & (F.shiftright("hash", rest + LEVEL_BITS) == F.col("prefix")))
-                   .groupBy("of", key.alias("key")).agg(F.sum("size").alias("words"), F.first("budget").alias("budget")))
-        # At most 2^16 buckets a source, whatever the number of documents.
-        before = F.sum("words").over(Window.partitionBy("of").orderBy("key")) - F.col("words")
-        edge = (buckets.withColumn("before", before).filter("before <= budget").groupBy("of")
-                .agg(F.max(F.struct("key", "before", "words")).alias("edge")))
-        plan = stored(plan.join(edge, plan.source.eqNullSafe(edge.of), "left").select(
-            "source", "source_size", "target", "epochs",
-            F.greatest(F.col("budget") - F.coalesce("edge.before", F.lit(0)), F.lit(0.0)).alias("budget"),
-            F.coalesce("edge.key", F.lit(-1)).alias("prefix"), F.col("edge.words").alias("words")), "mix-plan")
-
-    plan = plan.withColumnRenamed("source", "of")
-    at_edge = F.when(F.col("words") > 0, F.least(F.lit(1.0), F.col("budget") / F.col("words"))).otherwise(0.0)
-    again = (F.when(F.col("hash") < F.col("prefix"), F.col("size"))
-             .when(F.col("hash") == F.col("prefix"), F.round(F.col("size") * at_edge)).otherwise(0))
-    return sizes.join(plan, sizes.source.eqNullSafe(plan.of)).select(
+    sizes = _sized(documents)
+    again = (F.when(F.col("hash") < F.col("edge"), F.col("size"))
+             .when(F.col("hash") == F.col("edge"), F.round(F.col("size") * F.col("edge_share"))).otherwise(0))
+    return sizes.join(mix_plan(sizes, weights, share, max_epochs), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + again).cast("long").alias("taken"))
 
 
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
+                    max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """The documents themselves, each as often as the mix takes from it; the one at a threshold stays whole."""
+    plan = mix_plan(_sized(documents), weights, share, max_epochs)
+    plan = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in ("of", "epochs", "edge", "edge_share")])
+    more = (_hash() < F.col("_mix_edge")) | ((_hash() == F.col("_mix_edge")) & (F.col("_mix_edge_share") > 0))
+    times = (F.col("_mix_epochs") + F.when(more, 1).otherwise(0)).cast("int")
+    mixed = documents.join(plan, documents.source.cast("string").eqNullSafe(F.col("_mix_of")))
+    return mixed.withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*[documents[c] for c in documents.columns])
+
+
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of all sources, half as large again as the corpus, takes from each document."""
     return mix_sources(read_table(spark, folder, "documents"))
