@@ -57,14 +57,14 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         covered = SEGMENTS * radius - 1
         # With the kth distance known, only as many segments as it takes to cover it are searched further.
         needed = F.least(F.lit(SEGMENTS), F.col("limit") - covered)
-        probes = open_queries.select("query", F.posexplode(F.slice(
+        probes = open_queries.select("query", "limit", F.posexplode(F.slice(
             F.array(*[_segment(F.col("query"), s) for s in range(SEGMENTS)]), F.lit(1), needed)).alias("segment", "near"))
-        probes = probes.select("query", "segment", F.explode(_flips(radius)).alias("flip"), "near").select(
-            "query", "segment", F.col("near").bitwiseXOR(F.col("flip")).alias("value"))
+        probes = probes.select("query", "limit", "segment", F.explode(_flips(radius)).alias("flip"), "near").select(
+            "query", "limit", F.col("segment").alias("in"), F.col("near").bitwiseXOR(F.col("flip")).alias("at"))
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).cast("int")
-        hits = (probes.join(index, ["segment", "value"]).select("query", "code", "copies", distance.alias("distance")))
-        limits = open_queries.select(F.col("query").alias("of"), "limit")
-        hits = hits.join(limits, F.col("query") == F.col("of")).filter("distance <= limit").drop("of", "limit")
+        # A query looks up thousands of values, which Spark's size estimates don't know: never broadcast them.
+        hits = probes.join(index.hint("merge"), (F.col("in") == F.col("segment")) & (F.col("at") == F.col("value"))
+                           & (distance <= F.col("limit"))).select("query", "code", "copies", distance.alias("distance"))
         known = hits.distinct() if found is None else found.unionByName(hits).distinct()
         # Per query at most CODE_BITS + 1 distances are counted, whatever the number of codes.
         steps = known.groupBy("query", "distance").agg(F.sum("copies").alias("rows"))
