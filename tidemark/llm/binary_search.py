@@ -65,7 +65,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         # A query looks up thousands of values, which Spark's size estimates don't know: never broadcast them.
         hits = probes.join(index.hint("merge"), (F.col("in") == F.col("segment")) & (F.col("at") == F.col("value"))
                            & (distance <= F.col("limit"))).select("query", "code", "copies", distance.alias("distance"))
-        known = hits.distinct() if found is None else found.unionByName(hits).distinct()
+        known = stored(hits.distinct() if found is None else found.unionByName(hits).distinct(), "hits")
         # Per query at most CODE_BITS + 1 distances are counted, whatever the number of codes.
         steps = known.groupBy("query", "distance").agg(F.sum("copies").alias("rows"))
         so_far = F.sum("rows").over(Window.partitionBy("query").orderBy("distance"))
