@@ -36,7 +36,8 @@ def upsert_coins(current: DataFrame, incoming: DataFrame, as_of: datetime) -> Da
 
     ``current`` carries ``created_at``, ``updated_at`` and ``arrival``; replaced
     rows keep their ``created_at``, and every row written by this load gets
-    ``updated_at = as_of``.  Incoming rows arrive after all current rows.
+    ``updated_at = as_of``.  Arrival alone decides which row is current, so a load
+    that reads older rows again changes nothing; of equal arrivals the incoming wins.
     """
     ts = F.lit(as_of).cast("timestamp")
     new = latest_per_key(incoming).withColumn("created_at", ts).withColumn("updated_at", ts)
@@ -44,7 +45,7 @@ def upsert_coins(current: DataFrame, incoming: DataFrame, as_of: datetime) -> Da
     both = (old.withColumn("_gen", F.lit(0))
             .unionByName(new.select(*S.COIN_COLUMNS, "arrival", "created_at", "updated_at")
                          .withColumn("_gen", F.lit(1))))
-    order = F.struct("_gen", "arrival")
+    order = F.struct("arrival", "_gen")
     merged = (both.groupBy(*KEY)
               .agg(F.max_by(F.struct(*VALUES, "arrival", "updated_at"), order).alias("_row"),
                    F.min("created_at").alias("created_at")))

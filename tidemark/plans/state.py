@@ -9,7 +9,6 @@ folder per load and never over the version they were read from.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,31 +26,27 @@ class StateStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _local(self, path: str) -> str | None:
-        if path.startswith("file:"):
-            return path[len("file:"):]
-        return None if "://" in path else path
+    def _entries(self, path: str) -> list[str]:
+        """Names in a folder of whatever file system the path belongs to; none if it doesn't exist."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
 
     def _versions(self, table: str) -> list[int]:
-        local = self._local(self.path(table))
-        if local is None:
-            fs_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
-            fs = fs_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            if not fs.exists(fs_path):
-                return []
-            names = [s.getPath().getName() for s in fs.listStatus(fs_path)]
-        else:
-            names = os.listdir(local) if os.path.isdir(local) else []
-        return sorted(int(m.group(1)) for n in names if (m := _VERSION.match(n)))
+        return sorted(int(m.group(1)) for n in self._entries(self.path(table)) if (m := _VERSION.match(n)))
+
+    def latest_version(self, table: str) -> int | None:
+        """Number of the newest complete version of a keyed table, or None."""
+        return next((v for v in reversed(self._versions(table))
+                     if "_SUCCESS" in self._entries(f"{self.path(table)}/v={v}")), None)
+
+    def read_version(self, table: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(table)}/v={version}")
 
     def read_latest(self, table: str) -> DataFrame | None:
         """The newest complete version of a keyed table, or None."""
-        for v in reversed(self._versions(table)):
-            path = f"{self.path(table)}/v={v}"
-            local = self._local(path)
-            if local is None or os.path.exists(os.path.join(local, "_SUCCESS")):
-                return self.spark.read.parquet(path)
-        return None
+        version = self.latest_version(table)
+        return None if version is None else self.read_version(table, version)
 
     def write_version(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it read back."""
@@ -64,7 +59,4 @@ class StateStore:
         write_partitioned(df, self.path(table), partition_by)
 
     def read(self, table: str) -> DataFrame | None:
-        local = self._local(self.path(table))
-        if local is not None and not os.path.isdir(local):
-            return None
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table)) if self._entries(self.path(table)) else None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,20 +43,19 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark", shuffle_
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (local runs and tests), a fresh folder is created
-    and registered, so lineage cuts and written state still have a home.
+    When a local session names none, a fresh folder is created and registered.  On
+    a cluster that folder would exist on one machine only, so there it must be set.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidemark-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_state_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one job's written tables."""
-    root = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in root or root.startswith("file:"):
-        os.makedirs(root.replace("file:", ""), exist_ok=True)
-    return root
+    """Path of a fresh folder under the shared folder for one job's written tables."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
