@@ -62,3 +62,13 @@ def test_feed_items_newest_first_and_bad_fetches_skipped(spark):
     ])
     rows = scan_feed_items(fetches).orderBy("fetch_id", "ordinal").collect()
     assert [(r.fetch_id, r.ordinal) for r in rows] == [(1, 0), (1, 1)]
+
+
+def test_market_page_with_text_after_its_array_is_bad(spark):
+    from tidemark.sources.market import page_elements
+
+    bodies = ['[{"id":"a"}]', '[{"id":"a"}] junk', '[{"id":"a"}], [1]', '[] \n', '{"error":1}', '[{"id":"a"},']
+    rows = [(i, 1, i, None, 200, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, batch_id long, page int, fetched_at timestamp, status_code int, body string")
+    got = {r.page_id: r.elements for r in page_elements(pages).collect()}
+    assert got == {0: ['{"id":"a"}'], 1: None, 2: None, 3: [], 4: None, 5: None}
