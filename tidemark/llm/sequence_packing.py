@@ -26,7 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 FILLINGS_TRIED = 8  # undominated fillings tried for one largest piece
-SEARCH_STEPS = 20_000  # after these the best plan found so far stands
+FILLING_STEPS = 500  # of one enumeration
+DEAD_ENDS = 300  # after so many the best plan found so far stands
 
 Filling = tuple[int, ...]
 
@@ -45,14 +46,14 @@ def fillings(counts: dict[int, int], lengths: list[int], gap: int, waste: int) -
         tight = next((n for n in reversed(lengths) if counts[n] > taken.count(n)), left + 1) > left
         if (tight or left == 0) and left <= waste and not dominated(taken, left):
             yield taken
-        if left == 0 or steps > 2000:
+        if left == 0 or steps > FILLING_STEPS:
             return
         low = np.searchsorted(negative, -left)  # the first length that fits
         for i in range(max(first, int(low)), len(lengths)):
             n = lengths[i]
             if counts[n] > taken.count(n):
                 yield from grow(i, left - n, (*taken, n))
-            if steps > 2000:
+            if steps > FILLING_STEPS:
                 return
 
     def dominated(taken: Filling, left: int) -> bool:
@@ -125,11 +126,11 @@ def complete_bins(counts: dict[int, int], capacity: int) -> Counter[Filling]:
 
     if best.total() == least or spare[0] < 0:
         return best
-    stack, steps = [options()], 0
-    while stack and steps < SEARCH_STEPS and best.total() > least:
-        steps += 1
+    stack, dead_ends = [options()], 0
+    while stack and dead_ends < DEAD_ENDS and best.total() > least:
         filling = next(stack[-1], None)
         if filling is None:
+            dead_ends += 1
             stack.pop()
             if plan:
                 undone, times = plan.pop()
