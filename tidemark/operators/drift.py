@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ def _expected(fields) -> Column:
 
 def field_set_diff(records: DataFrame, keys: list[str], expected=S.MARKET_EXPECTED_FIELDS) -> DataFrame:
     """missing = E - A, extra = A - E (sorted), common_count = |E n A| of each record's top-level keys A."""
+    return _diff(records.select(*keys, top_level_keys(F.col("raw")).alias("_a")), keys, expected)
+
+
+def _diff(with_keys: DataFrame, keys: list[str], expected) -> DataFrame:
     e = _expected(expected)
-    with_keys = records.select(*keys, top_level_keys(F.col("raw")).alias("_a"))
     return with_keys.select(
         *keys,
         F.array_sort(F.array_except(e, F.col("_a"))).alias("missing"),
@@ -60,10 +64,17 @@ def drift_reports(records: DataFrame, keys: list[str], expected=S.MARKET_EXPECTE
 
     confidence = (common + renames) / |E| to 3 places (ties to even); drift when
     missing/|E| > 1/2, extra/|E| > 3/10 or any rename (exact ratios, so exactly
-    one half or three tenths is no drift).
+    one half or three tenths is no drift).  Records with the same keys have the
+    same report, so each distinct set of keys is scored once.
     """
-    n = len(expected)
-    diffs = field_set_diff(records, keys, expected)
+    found = records.select(*keys, F.array_sort(top_level_keys(F.col("raw"))).alias("_keys"))
+    return found.join(score_key_sets(found.select("_keys").distinct(), expected), "_keys").drop("_keys")
+
+
+def score_key_sets(sets: DataFrame, expected) -> DataFrame:
+    """The drift report of each set of top-level keys, given as distinct sorted arrays in ``_keys``."""
+    n, keys = len(expected), ["_keys"]
+    diffs = _diff(sets.withColumn("_a", F.col("_keys")), keys, expected)
     renames = rename_candidates(diffs, keys)
     per_record = renames.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("missing_field", "matched_to", "confidence"))).alias("renames"))
@@ -144,6 +155,41 @@ def drift_batch_summary(reports: DataFrame, batches: DataFrame, sample_size: int
         F.coalesce("warnings", F.array().cast(EMPTY)).alias("warnings"))
 
 
+def drift_by_batch(found: DataFrame, contracts: dict[str, tuple[str, ...]] = S.SOURCE_FIELDS) -> DataFrame:
+    """Drift of every record against its source's registered fields, summed up per source and batch.
+
+    ``found`` has ``source``, ``batch`` and each record's top-level ``keys``.
+    """
+    counted = (found.withColumn("_keys", F.array_sort(F.array_distinct("keys")))
+               .groupBy("source", "batch", "_keys").agg(F.count(F.lit(1)).alias("n")))
+    parts = []
+    for source, expected in contracts.items():
+        mine = counted.filter(F.col("source") == source)
+        parts.append(mine.join(score_key_sets(mine.select("_keys").distinct(), expected), "_keys"))
+    scored = reduce(DataFrame.unionByName, parts)
+
+    def names(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(column)))).alias(f"{column}_fields")
+
+    return scored.groupBy("source", "batch").agg(
+        F.sum("n").alias("records"), F.sum(F.when(F.col("drift_detected"), F.col("n")).otherwise(0)).alias("drifted"),
+        (F.sum(F.col("confidence") * F.col("n")) / F.sum("n")).alias("mean_confidence"), names("missing"), names("extra"))
+
+
+def drift_trend_daily(logs: DataFrame) -> DataFrame:
+    """Logged drift events and their mean confidence per source and UTC day; 0 where none has a score."""
+    return (logs.dropDuplicates(["log_id"]).groupBy("source", F.to_date("detected_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.coalesce(F.avg(F.col("confidence_score").cast("double")), F.lit(0.0)).alias("mean_confidence")))
+
+
+DRIFT_TREND_DAILY_SQL = """
+SELECT source, CAST(detected_at AS DATE) AS day, count(*) AS events,
+       coalesce(avg(CAST(confidence_score AS DOUBLE)), 0) AS mean_confidence
+FROM (SELECT DISTINCT * FROM drift_logs) GROUP BY ALL
+"""
+
+
 def drift_log(reports: DataFrame, as_of: datetime, source: str = S.MARKET,
               schema_name: str = S.MARKET_SCHEMA_NAME) -> DataFrame:
     """At most one log row per batch: its first record's report, only when that record drifted."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tidemark.functions.sequence import with_neighbour
 LEDGER_COLUMNS = ("run_id", "source", "status", "records_processed", "records_failed", "duration_seconds",
                   "error_message", "started_at", "completed_at")
 FINISHED = ("success", "failed")
+LOAD_INTERVAL_MINUTES = 60
 
 
 def run_ledger(run_events: DataFrame) -> DataFrame:
@@ -249,3 +252,47 @@ SELECT * FROM (
          (SELECT count(*) FROM m) AS total_count
   FROM m) WHERE position <= 10
 """
+
+
+def stale_periods(runs: DataFrame, as_of: datetime, interval_minutes: int = LOAD_INTERVAL_MINUTES) -> DataFrame:
+    """Times in which a source had no successful run for longer than the load interval.
+
+    The last period of a source is open if it still lasts at ``as_of``.
+    ``failed_runs`` are those that ended within the period.
+    """
+    day = F.date_trunc("day", "completed_at")
+    ended = runs.filter("completed_at is not null")
+    good = ended.filter("status = 'success'").select("source", "completed_at").distinct()
+    gaps = with_neighbour(good, ["source"], day, ["completed_at"], F.col("completed_at"), "_next", "next")
+    end = F.coalesce("_next", F.lit(as_of).cast("timestamp"))
+    seconds = (F.unix_micros(end) - F.unix_micros("completed_at")) / 1e6
+    periods = gaps.select("source", F.col("completed_at").alias("stale_from"), end.alias("stale_to"),
+                          F.col("_next").isNull().alias("is_open"), seconds.alias("staleness_seconds")
+                          ).filter(F.col("staleness_seconds") > 60 * interval_minutes)
+    # A failed run belongs to the period after the last success before it.
+    bad = ended.filter("status = 'failed'").groupBy("source", "completed_at").agg(F.count(F.lit(1)).alias("_failed"))
+    both = good.withColumn("_failed", F.lit(0).cast("bigint")).unionByName(bad)
+    success = F.when(F.col("_failed") == 0, F.col("completed_at"))
+    placed = with_neighbour(both, ["source"], day, ["completed_at", "_failed"], success, "stale_from", ignore_nulls=True)
+    failed = (placed.filter("_failed > 0 and completed_at > stale_from")
+              .withColumn("_early", F.col("completed_at") < F.lit(as_of).cast("timestamp"))
+              .groupBy("source", "stale_from").agg(F.sum("_failed").alias("_all"),
+                                                   F.sum(F.when(F.col("_early"), F.col("_failed"))).alias("_by_now")))
+    counted = F.when(F.col("is_open"), F.col("_by_now")).otherwise(F.col("_all"))
+    return periods.join(failed, ["source", "stale_from"], "left").select(
+        *periods.columns, F.coalesce(counted, F.lit(0)).cast("bigint").alias("failed_runs"))
+
+
+# Reference SQL (DuckDB dialect) for the stale periods at the end of November 2026, used by the tests.
+STALE_PERIODS_SQL = f"""
+WITH ledger AS ({RUN_LEDGER_SQL}),
+good AS (SELECT DISTINCT source, completed_at FROM ledger WHERE status = 'success' AND completed_at IS NOT NULL),
+gaps AS (SELECT source, completed_at AS stale_from,
+                lead(completed_at) OVER (PARTITION BY source ORDER BY completed_at) AS next FROM good),
+periods AS (SELECT source, stale_from, coalesce(next, TIMESTAMPTZ '2026-11-30 00:00:00+00') AS stale_to,
+                   next IS NULL AS is_open FROM gaps)
+SELECT source, stale_from, stale_to, is_open, (epoch_us(stale_to) - epoch_us(stale_from)) / 1e6 AS staleness_seconds,
+       (SELECT count(*) FROM ledger r WHERE r.source = p.source AND r.status = 'failed'
+        AND r.completed_at > p.stale_from AND r.completed_at < p.stale_to) AS failed_runs
+FROM periods p WHERE epoch_us(stale_to) - epoch_us(stale_from) > 3600000000
+"""

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark import schemas as S
 from tidemark.operators import records, upsert, validation
 from tidemark.session import configure
 from tidemark.sources.csv_files import scan_csv_records
@@ -25,9 +26,10 @@ class Landing:
     to the columns and rows the final query needs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                 landed_before: datetime | None = None):
         self.spark = configure(spark)
-        self.tables = Tables(spark, root)
+        self.tables = Tables(spark, root, landed_before)
         self.as_of = as_of
 
     @cached_property
@@ -65,3 +67,8 @@ class Landing:
     @cached_property
     def coins(self) -> DataFrame:
         return upsert.current_coins(self.coin_rows)
+
+    def coins_of(self, source: str) -> DataFrame:
+        """One source's current coins; the other sources' tables are not read."""
+        checked = {S.MARKET: "market", S.CSV: "csv", S.FEED: "feed"}[source]
+        return upsert.current_coins(records.coin_rows(getattr(self, checked)))

@@ -6,15 +6,28 @@ to the service's usual values (``as_of`` is the end of the landed activity).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import schemas as S
-from tidemark.operators import drift, entities, incremental, listings, metrics, normalize, runs, validation
+from tidemark.functions.jsonvalues import top_level_keys
+from tidemark.operators import drift, entities, history, incremental, listings, metrics, normalize, records, runs, validation
 from tidemark.plans.landing import DEFAULT_AS_OF, Landing
+from tidemark.plans.state import StateStore
+from tidemark.session import new_state_root
 from tidemark.sources.archive import archive_raw as _archive_raw
 
 MARKET_KEYS = ["batch_id", "ordinal"]
 COIN = list(S.COIN_COLUMNS)
+REPLAY_FROM = datetime(2026, 11, 3, tzinfo=timezone.utc)
+
+
+def _written(table: str, rows: DataFrame) -> DataFrame:
+    """Write a report's table to a new folder in the shared one and return the stored rows."""
+    spark = rows.sparkSession
+    return StateStore(spark, new_state_root(spark, "report")).write_version(table, rows)
 
 
 # Scans, validation and normalization.
@@ -33,7 +46,7 @@ def scan_feed_items(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_raw(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
-    return _archive_raw(landing.checked, landing.as_of)
+    return _written("archive", _archive_raw(landing.checked, landing.as_of))
 
 
 def validate_market(spark: SparkSession, root: str) -> DataFrame:
@@ -69,19 +82,19 @@ def enforce_column_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return validation.split_rejects(Landing(spark, root).checked)
+    return _written("rejects", validation.split_rejects(Landing(spark, root).checked))
 
 
 def current_coins(spark: SparkSession, root: str) -> DataFrame:
-    return Landing(spark, root).coins
+    return _written("coins", Landing(spark, root).coins)
 
 
 def normalize_with_spec(spark: SparkSession, root: str) -> DataFrame:
     """The market source run through the generic spec path (a user-defined source works the same way)."""
     landing = Landing(spark, root)
-    records = landing.market_scan.select(landing.market_scan["batch_id"].cast("string").alias("batch"),
+    scanned = landing.market_scan.select(landing.market_scan["batch_id"].cast("string").alias("batch"),
                                          "ordinal", "raw")
-    return normalize.normalize_with_spec(records, normalize.MARKET_SPEC)
+    return normalize.normalize_with_spec(scanned, normalize.MARKET_SPEC)
 
 
 # Incremental loading.
@@ -150,7 +163,7 @@ def drift_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_log(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
-    return drift.drift_log(_market_reports(landing), landing.as_of)
+    return _written("drift_log", drift.drift_log(_market_reports(landing), landing.as_of))
 
 
 def low_confidence_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +186,7 @@ def canonical_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_entities(spark: SparkSession, root: str) -> DataFrame:
-    return entities.link_entities(Landing(spark, root).coins)
+    return _written("mappings", entities.link_entities(Landing(spark, root).coins))
 
 
 def entity_across_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -207,15 +220,15 @@ def paginate_coins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return listings.page_metadata(listings.filter_coins(Landing(spark, root).coins, source=S.CSV), per_page=50)
+    return listings.page_metadata(Landing(spark, root).coins_of(S.CSV), per_page=50)
 
 
 def source_view_news(spark: SparkSession, root: str) -> DataFrame:
-    return listings.source_view(Landing(spark, root).coins, S.FEED)
+    return listings.source_view(Landing(spark, root).coins_of(S.FEED), S.FEED)
 
 
 def source_view_csv(spark: SparkSession, root: str) -> DataFrame:
-    return listings.source_view(Landing(spark, root).coins, S.CSV)
+    return listings.source_view(Landing(spark, root).coins_of(S.CSV), S.CSV)
 
 
 def price_band_page(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +241,7 @@ def top_by_market_cap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_headlines(spark: SparkSession, root: str) -> DataFrame:
-    return listings.latest_headlines(Landing(spark, root).coins, k=30)
+    return listings.latest_headlines(Landing(spark, root).coins_of(S.FEED), k=30)
 
 
 def source_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +249,7 @@ def source_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_cap_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return listings.market_cap_distribution(Landing(spark, root).coins)
+    return listings.market_cap_distribution(Landing(spark, root).coins_of(S.MARKET))
 
 
 def source_health(spark: SparkSession, root: str) -> DataFrame:
@@ -327,3 +340,48 @@ def metrics_export(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
     return metrics.metrics_export(runs.run_ledger(landing.tables.run_events), landing.coins,
                                   landing.tables.drift_logs, landing.as_of)
+
+
+# Reports over all landed quotes.
+
+def coin_history(spark: SparkSession, root: str) -> DataFrame:
+    return _written("coin_history", history.coin_history(Landing(spark, root).coin_rows))
+
+
+def daily_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    landing = Landing(spark, root)
+    return history.daily_price_bars(records.coin_rows(validation.unify(landing.market, landing.csv)))
+
+
+def reconcile_quotes(spark: SparkSession, root: str) -> DataFrame:
+    landing = Landing(spark, root)
+    return history.reconcile_quotes(landing.csv, landing.market)
+
+
+def ingest_replay_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Coins that change when a folder loaded up to a day is loaded again in full."""
+    store = StateStore(spark, new_state_root(spark, "replay"))
+    first = store.write_version("coins", Landing(spark, root, landed_before=REPLAY_FROM).coins)
+    return history.changed_coins(first, store.write_version("coins", Landing(spark, root).coins))
+
+
+def similar_entities(spark: SparkSession, root: str) -> DataFrame:
+    return entities.similar_entities(_written("masters", _masters(Landing(spark, root))))
+
+
+def drift_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    landing = Landing(spark, root)
+    parts = [(S.MARKET, landing.market_scan, "batch_id", top_level_keys(F.col("raw"))),
+             (S.CSV, landing.csv_scan, "file_name", F.map_keys("cells")),
+             (S.FEED, landing.feed_scan, "fetch_id", top_level_keys(F.col("raw")))]
+    found = [scan.select(F.lit(source).alias("source"), F.col(batch).cast("string").alias("batch"), keys.alias("keys"))
+             for source, scan, batch, keys in parts]
+    return drift.drift_by_batch(found[0].unionByName(found[1]).unionByName(found[2]))
+
+
+def drift_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    return drift.drift_trend_daily(Landing(spark, root).tables.drift_logs)
+
+
+def stale_periods(spark: SparkSession, root: str) -> DataFrame:
+    return runs.stale_periods(_ledger(spark, root), DEFAULT_AS_OF)

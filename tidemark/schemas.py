@@ -23,6 +23,13 @@ MARKET_EXPECTED_FIELDS = (
 MARKET_SCHEMA_NAME = f"{MARKET}_schema"
 REGISTERED_CONTRACTS = {MARKET_SCHEMA_NAME: MARKET_EXPECTED_FIELDS}
 
+# Fields that each source's records are expected to carry.
+SOURCE_FIELDS = {
+    MARKET: MARKET_EXPECTED_FIELDS,
+    CSV: ("id", "symbol", "name", "price", "market_cap", "volume_24h", "price_change_24h", "timestamp"),
+    FEED: ("id", "url", "title", "content_text", "content_html", "date_published", "authors", "image"),
+}
+
 # Market record: required string fields, the timestamp field, optional measures.
 MARKET_REQUIRED_STRINGS = ("id", "symbol", "name")
 MARKET_TIME_FIELD = "last_updated"
