@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.near_copies import near_copy_groups
-from tidemark.llm.quality_outliers import judge_quality
+from tidemark.llm.quality_outliers import good_documents
 from tidemark.llm.secret_spans import fit_tagger, mask_secrets
 from tidemark.llm.sequence_packing import TOKENIZER_FILE, pack_sequences
 from tidemark.llm.source_mix import mixed_documents
@@ -27,7 +27,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far out for their language and source."""
-    return _without(docs, judge_quality(docs).filter("not kept"))
+    return good_documents(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import random
 import re
 
-from tidemark.llm.quality_outliers import judge_quality, text_counts
+from tidemark.llm.quality_outliers import good_documents, judge_quality, text_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, distance string"
 
@@ -36,11 +36,15 @@ def test_far_out_texts_are_rejected_and_usual_ones_kept(spark):
     rows += [(i, text, "en", "a", "x") for i, text in odd.items()]
     rows += [(900, None, "en", "a", "x"), (901, "too short", None, None, "x"), (902, "a b c d e f g h " * 9, "en", "b", "x"),
              (903, prose(rng, 60), "xx", None, "x"), (904, prose(rng, 200_000), "en", "a", "x"), rows[0]]
-    got = judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    documents = spark.createDataFrame(rows, SCHEMA)
+    got = judge_quality(documents).collect()
     assert len(got) == len(rows)
     rejected = {r.doc_id for r in got if not r.kept}
     assert rejected == {*odd, 900, 901, 902}
     assert {r.doc_id for r in got if r.base_failed} == {900, 901, 902}
+    good = good_documents(documents)
+    assert good.columns == documents.columns
+    assert sorted(map(str, good.collect())) == sorted(str(r) for r in documents.collect() if r.doc_id not in rejected)
 
 
 def test_few_or_no_rows_are_kept(spark):

@@ -8,8 +8,6 @@ A step is two grouped aggregates over all rows, so a group may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -67,12 +65,20 @@ def text_counts(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [text_counts(text.as_py() or "") for text in batch.column(3)]
-        columns = list(zip(*counts, strict=True)) or [[]] * len(_COUNTS)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c, pa.int64()) for c in columns)],
-                                         ["doc_id", "lang", "source", *_COUNTS])
+def _text_counts(texts: pa.Array) -> pa.Array:
+    return pa.array([text_counts(text or "") for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+
+def _counted(documents: DataFrame, carried: Column) -> DataFrame:
+    """The column ``carried`` of each document beside its text's counts and the key of its language and source."""
+    # Spark copies deterministic functions into the filters that follow, which would count each text twice.
+    count = F.arrow_udf(_text_counts, T.ArrayType(T.LongType())).asNondeterministic()
+    lang, source = [F.col(c).cast("string").alias(c) for c in ("lang", "source")]
+    rows = documents.select(carried.alias("carried"), count(F.col("text").cast("string")).alias("counts"),
+                            F.to_json(F.struct(lang, source)).alias("own"), F.to_json(F.struct(lang)).alias("wider"))
+    rows = rows.select("carried", "own", "wider", *[F.col("counts")[i].alias(c) for i, c in enumerate(_COUNTS)])
+    return rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                           | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))
 
 
 def _features() -> Column:
@@ -103,31 +109,61 @@ def _inverted(spread: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def outlier_distances(rows: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Add ``distance``, squared, from the robust centre of each row's ``group``."""
+def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Centre, inverse covariance and scale of the ``features`` of each ``group``.
+
+    A squared distance is to be divided by the scale.  Estimates have a row per
+    group and are written before they are joined, so Spark knows their size and
+    moves them to the rows instead of the rows to them, however large a group is.
+    """
     size = len(FEATURES)
     pairs = [(i, j) for i in range(size) for j in range(size)]
     f = F.col("features")
-    medians = rows.groupBy("group").agg(*[F.percentile_approx(f[i], 0.5, 1000).alias(f"m{i}") for i in range(size)])
-    estimate = medians.select("group", F.array(*[f"m{i}" for i in range(size)]).alias("centre"), _inverted(
-        F.array(*[F.lit(0.0)] * size**2)).alias("inverse"))
-    for step in range(steps):
-        estimate = stored(estimate.withColumnRenamed("group", "of"), "estimate")
-        far = rows.join(estimate, F.col("group") == F.col("of")).select(
+    means = F.array(*[f"m{i}" for i in range(size)]).alias("centre")
+
+    def distances(estimate: DataFrame) -> DataFrame:
+        return rows.join(estimate, F.col("group") == F.col("of")).select(
             "group", "features", _distance(f, F.col("centre"), F.col("inverse")).alias("distance"))
-        limit = far.groupBy(F.col("group").alias("of")).agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit"))
+
+    medians = rows.groupBy(F.col("group").alias("of")).agg(
+        *[F.percentile_approx(f[i], 0.5, 1000).alias(f"m{i}") for i in range(size)])
+    estimate = stored(medians.select("of", means, _inverted(F.array(*[F.lit(0.0)] * size**2)).alias("inverse")), "estimate")
+    for _ in range(steps):
+        far = distances(estimate)
+        limit = stored(far.groupBy(F.col("group").alias("of")).agg(
+            F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit")), "limit")
         near = far.join(limit, (F.col("group") == F.col("of")) & (F.col("distance") <= F.col("limit")))
-        sums = near.groupBy("group").agg(*[F.avg(f[i]).alias(f"m{i}") for i in range(size)],
-                                         *[F.covar_pop(f[i], f[j]).alias(f"c{i}{j}") for i, j in pairs if i <= j])
+        sums = near.groupBy(F.col("group").alias("of")).agg(
+            *[F.avg(f[i]).alias(f"m{i}") for i in range(size)],
+            *[F.covar_pop(f[i], f[j]).alias(f"c{i}{j}") for i, j in pairs if i <= j])
         spread = F.array(*[F.coalesce(F.col(f"c{min(i, j)}{max(i, j)}"), F.lit(0.0)) for i, j in pairs])
-        estimate = sums.select("group", F.array(*[f"m{i}" for i in range(size)]).alias("centre"), _inverted(spread).alias("inverse"))
-    estimate = stored(estimate.withColumnRenamed("group", "of"), "estimate")
-    far = rows.join(estimate, F.col("group") == F.col("of")).withColumn("distance", _distance(f, F.col("centre"), F.col("inverse")))
+        estimate = stored(sums.select("of", means, _inverted(spread).alias("inverse")), "estimate")
     # The nearest half understates the spread; the median of all distances mends that.
-    scale = far.groupBy(F.col("group").alias("scaled")).agg(
+    scale = distances(estimate).groupBy(F.col("group").alias("of")).agg(
         F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-    return (far.join(scale, F.col("group") == F.col("scaled"))
-            .withColumn("distance", F.col("distance") / F.col("scale")).drop("of", "centre", "inverse", "scaled", "scale"))
+    return estimate.join(scale, "of")
+
+
+def _usual_statistics(counted: DataFrame) -> DataFrame:
+    """For each language and source the estimates that its documents are judged by, null if there are too few."""
+    passed = counted.filter("not base_failed")
+    sizes = passed.groupBy("own", "wider").agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.filter(F.col("n") < MIN_GROUP).groupBy("wider").agg(F.sum("n").alias("together"))
+    groups = sizes.join(small, "wider", "left").select(
+        "own", F.when(F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("together") >= MIN_GROUP, F.col("wider"))
+        .otherwise("all").alias("group"), "n")
+    fewest = groups.groupBy("group").agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_GROUP)
+    groups = stored(groups.join(fewest, "group", "left_semi").select(F.col("own").alias("judged"), "group"), "groups")
+    rows = passed.join(groups, F.col("own") == F.col("judged")).select("group", _features().alias("features"))
+    estimates = robust_estimates(rows)
+    return stored(groups.join(estimates, F.col("group") == F.col("of")).select("judged", "centre", "inverse", "scale"), "usual")
+
+
+def _judged(counted: DataFrame, usual: DataFrame, max_distance: float) -> DataFrame:
+    far = _distance(F.col("features"), F.col("centre"), F.col("inverse")) / F.col("scale")
+    rows = counted.withColumn("features", _features()).join(usual, F.col("own") == F.col("judged"), "left")
+    return (rows.withColumn("distance", F.when(~F.col("base_failed"), far))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))))
 
 
 def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -141,28 +177,20 @@ def judge_quality(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> D
     sources are groups like others; repeated rows are judged alike.  Where even
     all small groups together are under ``MIN_GROUP`` rows, they are kept.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                            *[F.col(c).cast("string").alias(c) for c in ("lang", "source", "text")])
-    counted = stored(docs.mapInArrow(_counted, "doc_id long, lang string, source string, "
-                                     + ", ".join(f"{c} long" for c in _COUNTS)), "text-counts")
-    counted = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                                 | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))
-    own, wider = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    sizes = (counted.filter("not base_failed").groupBy(own.alias("own"), wider.alias("wider")).agg(F.count(F.lit(1)).alias("n")))
-    small = sizes.filter(F.col("n") < MIN_GROUP).groupBy("wider").agg(F.sum("n").alias("together"))
-    groups = sizes.join(small.withColumnRenamed("wider", "small"), F.col("wider") == F.col("small"), "left").select(
-        "own", F.when(F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("together") >= MIN_GROUP, F.col("wider"))
-        .otherwise("all").alias("group"), "n")
-    fewest = groups.groupBy(F.col("group").alias("judged")).agg(F.sum("n").alias("total")).filter(F.col("total") >= MIN_GROUP)
-    groups = stored(groups.join(fewest, F.col("group") == F.col("judged"), "left").select(
-        "own", F.when(F.col("judged").isNotNull(), F.col("group")).alias("group")), "groups")
-    rows = counted.filter("not base_failed").withColumn("features", _features()).join(groups, own == F.col("own"), "left")
-    columns = ["doc_id", *_COUNTS, "base_failed"]
-    judged = outlier_distances(rows.filter(F.col("group").isNotNull())).select(
-        *columns, (F.col("distance") <= max_distance).alias("kept"), "distance")
-    unjudged = rows.filter(F.col("group").isNull()).select(*columns, F.lit(True).alias("kept"), F.lit(None).cast("double").alias("distance"))
-    failed = counted.filter("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
-    return judged.unionByName(unjudged).unionByName(failed)
+    counted = stored(_counted(documents, F.col("doc_id").cast("long")), "text-counts")
+    return _judged(counted, _usual_statistics(counted), max_distance).select(
+        F.col("carried").alias("doc_id"), *_COUNTS, "base_failed", "kept", "distance")
+
+
+def good_documents(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Texts are counted again where they lie once the usual statistics are known,
+    which costs less than moving every text to its verdict.
+    """
+    counted = stored(_counted(documents, F.lit(None).cast("string")), "text-counts")
+    again = _counted(documents, F.struct("*"))
+    return _judged(again, _usual_statistics(counted), max_distance).filter("kept").select("carried.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
