@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import read_table, stored
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SAMPLE_DOCUMENTS = 200  # learned from per language
@@ -153,6 +153,7 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, sample: int = SAMPL
     picked = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "doc_id"))
     ids = (rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("pick")).withColumn("place", picked)
            .filter(F.col("place") <= sample).select(F.col("doc_id").alias("picked_id")).distinct())
+    ids = stored(ids, "sample-ids")  # of known, small size, so that Spark needn't shuffle the texts to find them
     # Bounded by the sample size times the number of languages; long texts give their words' counts.
     texts = rows.join(ids, F.col("doc_id") == F.col("picked_id"), "left_semi").select("lang", "text").toPandas()
     pieces = vocabulary(vocabulary_path)
