@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.near_copies import near_copy_groups
+from tidemark.llm.near_copies import judged_copies, row_key
 from tidemark.llm.quality_outliers import good_documents
 from tidemark.llm.secret_spans import fit_tagger, mask_secrets
 from tidemark.llm.sequence_packing import TOKENIZER_FILE, pack_sequences
@@ -19,28 +19,23 @@ from tidemark.llm.source_mix import mixed_documents
 from tidemark.llm.tables import read_table, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(F.col("_gone")), "left_anti")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far out for their language and source."""
     return good_documents(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id."""
-    groups = stored(near_copy_groups(docs).select("doc_id", "component_id"), "groups")
-    kept = _without(docs, groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    # Rows that repeat an id are copies too; there are usually none, so only they are moved.
-    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    again = repeated.withColumnRenamed("doc_id", "_again")
-    once = kept.join(again, kept.doc_id.eqNullSafe(F.col("_again")), "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(once)
+    """Keep of each group of near copies one document, that with the smallest id."""
+    judged = stored(judged_copies(docs), "judged-copies")
+    rows = docs.withColumn("_row", row_key())
+    gone = judged.filter("not first").select("row")
+    kept = rows.join(gone, rows["_row"] == gone.row, "left_anti")
+    # Rows that repeat both id and text are copies too; there are usually none, so only they are moved.
+    repeated = judged.filter("first and uses > 1").select("row")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, kept["_row"] == repeated.row, "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, kept["_row"] == repeated.row, "left_anti").unionByName(once)
+    return kept.drop("_row")
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_no_documents(spark):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, ""), name)
     assert docs.count() == 0
+
+
+def test_rows_with_null_or_shared_ids_are_copies_only_by_text(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (None, c), (1, c), (2, d), (2, e), (2, e), (3, d), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(None, a), (None, b), (1, c), (2, d), (2, e), (4, None)], key=repr)

@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import component_roots
@@ -46,7 +46,7 @@ def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(data.as_buffer().to_pybytes(), shingle_words) for data in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], [batch.schema.names[0], "bits"])
 
     return run
 
@@ -130,19 +130,8 @@ def _shard_links(radius: int):
     return run
 
 
-def near_copy_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Per document its fingerprint and its group: the smallest ``doc_id`` reachable over links.
-
-    Documents link when their fingerprints differ in at most ``max_bits`` bits.
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Null
-    and blank texts have fingerprint zero and link like others; repeated rows
-    are returned as often as given; a null id never names a group unless all its
-    members have none.
-    """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("data"))
-    prints = stored(docs.mapInArrow(_fingerprints(shingle_words), "doc_id long, bits long"), "fingerprints")
-    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """The distinct fingerprints, each with the ``root`` fingerprint that its group shares."""
     blocks = max_bits + SPARE_BLOCKS
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [((1 << edges[i + 1]) - (1 << edges[i])) for i in range(blocks)]
@@ -155,14 +144,52 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, m
              .mapInArrow(_shard_links(max_bits), "a long, b long"))
     roots = component_roots(links)
 
-    rooted = distinct.join(roots, distinct.bits == roots.node, "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return distinct.join(roots, distinct.bits == roots.node, "left").select(
+        "bits", "first", F.coalesce("root", "bits").alias("root"))
+
+
+def near_copy_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Per document its fingerprint and its group: the smallest ``doc_id`` reachable over links.
+
+    Documents link when their fingerprints differ in at most ``max_bits`` bits.
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Null
+    and blank texts have fingerprint zero and link like others; repeated rows
+    are returned as often as given; a null id never names a group unless all its
+    members have none.
+    """
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("data"))
+    prints = stored(docs.mapInArrow(_fingerprints(shingle_words), "doc_id long, bits long"), "fingerprints")
+    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    rooted = _rooted(distinct, max_bits)
+    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(groups, "root").select(F.col("bits").alias("group_bits"), "component_id")
     return prints.join(named, prints.bits == named.group_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def row_key() -> Column:
+    """A document's id and text hash, without nulls; by it, rows without an id come last."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0).cast("long")).alias("id"),
+                    F.md5(utf8(F.col("text"))).alias("text_md5"))
+
+
+def judged_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Each distinct ``row_key`` as ``row``, its number of ``uses``, and whether it is the ``first`` of its group.
+
+    Groups are those of ``near_copy_groups``, told apart by their fingerprints,
+    so rows with null or shared ids are copies only if their texts are.
+    """
+    docs = documents.select(row_key().alias("row"), utf8(F.col("text")).alias("data"))
+    prints = stored(docs.mapInArrow(
+        _fingerprints(shingle_words), "row struct<no_id: boolean, id: long, text_md5: string>, bits long"), "fingerprints")
+    distinct = stored(prints.groupBy("bits").agg(F.min("row").alias("first")), "distinct-fingerprints")
+    firsts = _rooted(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first_row"))
+    rows = prints.groupBy("row").agg(F.count(F.lit(1)).alias("uses"))
+    return rows.join(firsts, rows.row == firsts.first_row, "left").select(
+        "row", "uses", F.col("first_row").isNotNull().alias("first"))
+
+
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies it belongs to."""
     return near_copy_groups(read_table(spark, folder, "documents"))
