@@ -33,9 +33,9 @@ GROUP_SPANS = 20_000  # distinct spans of one anchor that are compared in one pi
 CHUNK_NAMES = 1 << 20
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_SPANS = "doc_id long, at int, n int, anchor long, content long"
-_NAMED = "anchor long, part int, doc_id long, at int, open boolean, names binary, offsets binary"
-_RUNS = "doc_id long, at int, n int"
+_SPANS = "key long, at int, n int, anchor long, content long"
+_NAMED = "anchor long, part int, key long, at int, open boolean, names binary, offsets binary"
+_RUNS = "key long, at int, n int"
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -55,7 +55,7 @@ def _anchored_spans(min_bytes: int, anchor_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = _buffer(batch.column(1))
-            ids = batch.column(0)
+            keys = batch.column(0)
             for low in range(int(bounds[0]), int(bounds[-1]), BLOCK):
                 part = data[low : low + BLOCK + min_bytes - 1]
                 if len(part) < min_bytes:
@@ -77,9 +77,9 @@ def _anchored_spans(min_bytes: int, anchor_bytes: int):
                 keep = fits[at]
                 at, owner = at[keep], row[at[keep]]
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(owner)), pa.array((at + low - bounds[owner]).astype(np.int32)),
+                    keys.take(pa.array(owner)), pa.array((at + low - bounds[owner]).astype(np.int32)),
                     pa.array(count[keep].astype(np.int32)), pa.array(anchors[at].view(np.int64)),
-                    pa.array(content[keep].view(np.int64))], ["doc_id", "at", "n", "anchor", "content"])
+                    pa.array(content[keep].view(np.int64))], ["key", "at", "n", "anchor", "content"])
 
     return run
 
@@ -127,7 +127,7 @@ def _named_starts(min_bytes: int):
                         pa.array(anchor[of]), pa.array(part[cut]), batch.column(0).take(pa.array(owner[of])),
                         pa.array(at[of]), pa.array(is_open[of]), _binary(name, edges),
                         _binary(offset.astype(np.uint8), edges)],
-                        ["anchor", "part", "doc_id", "at", "open", "names", "offsets"])
+                        ["anchor", "part", "key", "at", "open", "names", "offsets"])
 
     return run
 
@@ -155,8 +155,8 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         row, start = row[again], column["at"].to_numpy()[row[again]] + offset[again]
         cut = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)][: len(row)])
         return pa.RecordBatch.from_arrays([
-            column["doc_id"].take(pa.array(row[cut])), pa.array(start[cut].astype(np.int32)),
-            pa.array(np.diff(np.append(cut, len(row))).astype(np.int32))], ["doc_id", "at", "n"])
+            column["key"].take(pa.array(row[cut])), pa.array(start[cut].astype(np.int32)),
+            pa.array(np.diff(np.append(cut, len(row))).astype(np.int32))], ["key", "at", "n"])
 
     held: list[pa.RecordBatch] = []
     size = 0
@@ -220,46 +220,46 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES,
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  A
     null or short text loses nothing.  Strings never cross documents, may
     overlap, and are judged on the input.  A row given twice is a copy, so all
-    of a long enough text goes.  Rows that share an id but differ in text are
-    cut at each other's places too.  Empty tables give empty results.
+    of a long enough text goes.  Ids may be null or shared.  Empty tables give
+    empty results.
     ``min_bytes`` less ``anchor_bytes`` must stay under 256.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.col("text")).alias("data"))
-    spans = stored(docs.mapInArrow(_anchored_spans(min_bytes, anchor_bytes), _SPANS), "spans")
+    # Spans belong to an id and a text, so only identical rows share them.
+    docs = docs.select(F.xxhash64("doc_id", "data").alias("key"), "doc_id", "data")
+    spans = stored(docs.select("key", "data").mapInArrow(_anchored_spans(min_bytes, anchor_bytes), _SPANS), "spans")
 
     # Round 1: anchors that occur again.
     again = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
     spans = stored(spans.join(again.select("anchor"), "anchor", "left_semi"), "spans-again")
 
     # Round 2: contents that occur again; of each, one span stands for all in round 3.
-    place = F.struct("doc_id", "at")
+    place = F.struct("key", "at")
     contents = spans.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
     anchors = (contents.groupBy("anchor")
                .agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"))
                .select("anchor", F.ceil(F.col("kinds") / GROUP_SPANS).cast("int").alias("parts"),
                        ((F.col("kinds") > 1) & (F.col("fewest") == 1)).alias("mixed")))
     judged = (spans.join(contents, ["anchor", "content"]).join(anchors, "anchor")
-              .select("doc_id", F.struct(
+              .select("key", F.struct(
                   "at", "n", "anchor", "parts",
                   (F.col("mixed") & (place == F.col("first"))).alias("compare"),
                   (F.col("copies") == 1).alias("open")).alias("span")))
-    by_doc = judged.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    touched = stored(docs.join(by_doc, docs.doc_id.eqNullSafe(by_doc.doc_id)).select(docs.doc_id, "data", "spans"),
-                     "texts-again")
+    by_doc = judged.groupBy("key").agg(F.collect_set("span").alias("spans"))  # once for all identical rows
+    touched = stored(docs.join(by_doc, "key").select("key", "doc_id", "data", "spans"), "texts-again")
 
     # Round 3: single starts, grouped by anchor; large groups are split by name.
-    edges = (touched.mapInArrow(_named_starts(min_bytes), _NAMED)
+    edges = (touched.select("key", "data", "spans").mapInArrow(_named_starts(min_bytes), _NAMED)
              .repartition("anchor", "part").sortWithinPartitions("anchor", "part")
              .mapInArrow(_repeated_runs, _RUNS)
-             .groupBy(F.col("doc_id").alias("edge_id")).agg(F.collect_list(F.struct("at", "n")).alias("edges")))
+             .groupBy("key").agg(F.collect_set(F.struct("at", "n")).alias("edges")))
     whole = F.transform(F.filter("spans", lambda s: ~s["open"]), lambda s: F.struct(s["at"], s["n"]))
-    cut = (touched.join(edges, touched.doc_id.eqNullSafe(F.col("edge_id")), "left")
+    cut = (touched.join(edges, "key", "left")
            .select("doc_id", "data", whole.alias("whole"), "edges")
            .mapInArrow(_without_runs(min_bytes), _RESULT))
-    rest = (docs.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+    rest = (docs.select("key", "doc_id", F.octet_length("data").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
                         F.lit(0).cast("long").alias("n_spans"), F.sha2("data", 256).alias("kept_sha256")))
-    ids = touched.select(F.col("doc_id").alias("touched_id")).distinct()
-    rest = rest.join(ids, rest.doc_id.eqNullSafe(ids.touched_id), "left_anti")
+    rest = rest.join(touched.select("key").distinct(), "key", "left_anti").drop("key")
     return cut.unionByName(rest)
 
 
