@@ -51,6 +51,19 @@ def test_field_finds_secrets_that_the_patterns_miss():
     assert not [s for text in made_up(rng, 500) for s in find_secrets(text, tagger) if s[0] == "model"]
 
 
+def test_field_tags_short_and_letters_only_secrets():
+    rng = random.Random(4)
+    letters = lambda k: "".join(rng.choices("abcdefgh", k=k))
+    plain = lambda: " ".join(letters(5) for _ in range(12))
+    values = [lambda: letters(6) + str(rng.randrange(10)) + "x", lambda: "".join(rng.choices("GHJKLMNPghjkmnp", k=20))]
+    texts = [f"{plain()} password: {rng.choice(values)()} {plain()}" if i % 3 else plain() for i in range(900)]
+    tagger = learn_secrets(texts)
+    for value in ("hunter2x", "kGmHpJnKgLhMjPkNmGpH"):
+        text = f"{plain()} password {value} {plain()}"
+        assert [text[s:e] for _, s, e in find_secrets(text, tagger)] == [value]
+    assert not [s for _ in range(200) for s in find_secrets(plain(), tagger)]
+
+
 def test_viterbi_agrees_with_trying_all_tags():
     rng = np.random.default_rng(1)
     tagger = SecretTagger()

@@ -1,20 +1,17 @@
 """Find credentials in texts: fixed patterns, and a linear-chain conditional random field beside them.
 
-The field tags tokens as outside, begin or inside of a secret by their shape,
-the words around them and what kind of file they stand in.  It learns from a
-bounded sample in which the fixed patterns mark the secrets, and so finds values
-of that kind where the patterns' own conditions don't hold.
-
-Only long tokens with a digit can be secrets.  All others are outside by rule,
-which cuts a text's chain into short runs; decoding those by Viterbi gives the
-same tags as decoding the whole chain.
+The field tags each token of a text as outside, begin or inside of a secret by
+its shape, the words around it and what kind of file it stands in.  It learns
+from a bounded sample in which the fixed patterns mark the secrets, and so finds
+values of that kind where the patterns' own conditions don't hold.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +22,10 @@ from tidemark.llm.tables import read_table
 
 KINDS = ("assign", "access", "hex", "model")
 MASK = "[SECRET]"
-MIN_TOKEN = 12
 SAMPLE_DOCUMENTS = 4000
 EPOCHS = 12
+PIECE = 32  # tokens learned from in one go, given the tag before them
+KEPT_STRINGS = 400_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 _CUES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
@@ -35,13 +33,12 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_SIGNS = bytes(104 if chr(b) in "0123456789abcdef" else 46 for b in range(256))
-_DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
-_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
-_WORD = re.compile(r"[^\W\d_]+")
+_TOKEN = re.compile(r"([A-Za-z0-9][A-Za-z0-9+/_=-]*)")
+_WORD = re.compile(r"[A-Za-z]+")
+_HEX_TOKEN = re.compile("[0-9a-f]+|[0-9A-F]+")
+_SIGN_KINDS = {i: "a" if chr(i).islower() else "A" if chr(i).isupper() else "0" if chr(i).isdigit() else chr(i) for i in range(128)}
 
 Span = tuple[str, int, int]
-Bounds = tuple[int, int]
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -58,40 +55,74 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def candidate_runs(text: str) -> list[list[Bounds]]:
-    """Runs of neighbouring tokens that can be secrets."""
-    runs: list[list[Bounds]] = []
-    after = 0
-    while m := _DIGIT.search(text, after):
-        start = m.start()
-        while start > after and text[start - 1] in _SIGNS:
-            start -= 1
-        end = _TOKEN.match(text, m.start()).end()
-        if end - start >= MIN_TOKEN:
-            if runs and not text[runs[-1][-1][1] : start].strip("\"' \t\n\r\\,"):
-                runs[-1].append((start, end))
-            else:
-                runs.append([(start, end)])
-        after = end
-    return runs
-
-
 def _shape(token: str) -> str:
-    signs = {"a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in token}
+    signs = set(token.translate(_SIGN_KINDS))
     if signs == {"0"}:
         return "digits"
-    return ("hex" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", token) else "") + "".join(sorted(signs))
+    return ("hex" if _HEX_TOKEN.fullmatch(token) else "") + "".join(sorted(signs))
+
+
+def _token_features(token: str) -> list[str]:
+    """What a token says of itself, of the token after it and of the one before it."""
+    words = _WORD.findall(token.lower()) or [""]
+    return [f"shape {_shape(token)}", f"length {min(len(token) // 8, 8)}", f"word before {words[-1]}", f"word after {words[0]}"]
+
+
+def _gap_features(gap: str) -> list[str]:
+    """What the signs between two tokens say of the token after them and of the one before."""
+    return [f"sign before {gap.rstrip()[-1:]}", f"sign after {gap[:1]}"]
+
+
+class _Numbers(dict):
+    """For each string met, the row of ``table`` with the numbers of its features."""
+
+    def __init__(self, describe: Callable[[str], list[str]], number: Callable[[str], int]) -> None:
+        self.describe, self.number = describe, number
+        self.table = np.zeros((1024, len(describe(""))), np.int32)
+
+    def __missing__(self, text: str) -> int:
+        row = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = [self.number(f) for f in self.describe(text)]
+        self[text] = row
+        return row
 
+    def of(self, texts: list[str]) -> np.ndarray:
+        if len(self) > KEPT_STRINGS:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, texts), np.int64, len(texts))
+        return self.table[rows]
 
-def features(text: str, token: Bounds) -> list[str]:
-    """Shape of the token, the words and signs around it, and signs of code in the file."""
-    start, end = token
-    before, after = text[max(0, start - 24) : start], text[end : end + 16]
-    words = _WORD.findall(before.lower())
-    following = _WORD.search(after.lower())
-    return ["always", f"shape {_shape(text[start:end])}", f"length {min((end - start) // 8, 8)}",
-            f"word before {words[-1] if words else ''}", f"sign before {before.rstrip()[-1:]}", f"sign after {after[:1]}",
-            f"word after {following[0] if following else ''}", f"file {'{' in text}{';' in text}{'=' in text}"]
+
+class FeatureReader:
+    """Turns texts into the numbers of their tokens' features; zero stands for none."""
+
+    def __init__(self, number: Callable[[str], int]) -> None:
+        self.number = number
+        self.tokens, self.gaps = _Numbers(_token_features, number), _Numbers(_gap_features, number)
+
+    def read(self, text: str, parts: list[str]) -> np.ndarray:
+        """One row per token; ``parts`` are gaps and tokens by turns."""
+        tokens, gaps = self.tokens.of(parts[1::2]), self.gaps.of(parts[::2])
+        rows = np.zeros((len(tokens), 8), np.int32)
+        rows[:, 0] = self.number("always")
+        rows[:, 1] = self.number(f"file {'{' in text}{';' in text}{'=' in text}")
+        rows[:, 2:4] = tokens[:, :2]
+        rows[1:, 4], rows[:-1, 5] = tokens[:-1, 2], tokens[1:, 3]
+        rows[:, 6], rows[:, 7] = gaps[:-1, 0], gaps[1:, 1]
+        return rows
+
+
+def _bounds(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each token."""
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    return ends[:-1:2], ends[1::2]
+
+
+def _summed(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per token the sum of its features' weights; column by column, which is faster than a sum over an axis."""
+    return sum(weights[rows[..., k]] for k in range(rows.shape[-1]))
 
 
 class SecretTagger:
@@ -102,84 +133,156 @@ class SecretTagger:
         self.steps = np.zeros((3, 3))
         self.allowed = np.zeros((3, 3))
         self.allowed[OUTSIDE, INSIDE] = -1e9
+        self._ready: tuple[FeatureReader, np.ndarray] | None = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_ready": None}
 
     def _emissions(self, run: list[list[str]]) -> np.ndarray:
         none = np.zeros(3)
         return np.array([sum((self.weights.get(f, none) for f in token), none) for token in run])
 
-    def fit(self, runs: list[list[list[str]]], tags: list[list[int]], epochs: int = EPOCHS) -> SecretTagger:
-        """Climb the conditional likelihood, run by run, with steps that shrink per weight."""
-        squares: dict[str, np.ndarray] = {}
-        step_squares = np.full((3, 3), 1e-6)
+    def fit(self, names: list[str], rows: np.ndarray, truth: np.ndarray, epochs: int = EPOCHS) -> SecretTagger:
+        """Climb the conditional likelihood of the tags, with steps that shrink per weight.
+
+        ``rows`` number each token's features by their place in ``names``, from
+        one on.  Tokens are learned from in pieces, each given the tag before it.
+        """
+        n = -(-len(truth) // PIECE)
+        x, y = np.zeros((n * PIECE, rows.shape[1]), np.int32), np.zeros(n * PIECE, np.int64)
+        x[: len(rows)], y[: len(truth)] = rows, truth
+        before = np.append(OUTSIDE, y[:-1])[::PIECE]
+        x, y = x.reshape(n, PIECE, rows.shape[1]), y.reshape(n, PIECE)
+        weights = np.zeros((len(names) + 1, 3))
+        squares, step_squares = np.full(weights.shape, 1e-6), np.full((3, 3), 1e-6)
+        size, rng = min(max(n // 64, 1), 256), np.random.default_rng(0)
+        order = rng.permutation(n)
+        batches = []
+        for low in range(0, n, size):
+            some = order[low : low + size]
+            used, places = np.unique(x[some], return_inverse=True)
+            batches.append((some, used, places.reshape(x[some].shape)))
         for _ in range(epochs):
-            for run, truth in zip(runs, tags, strict=True):
-                emit, steps, n = self._emissions(run), self.steps + self.allowed, len(run)
-                forward, backward = np.empty((n, 3)), np.zeros((n, 3))
-                forward[0] = steps[OUTSIDE] + emit[0]
-                for i in range(1, n):
-                    forward[i] = np.logaddexp.reduce(forward[i - 1][:, None] + steps, axis=0) + emit[i]
-                for i in range(n - 2, -1, -1):
-                    backward[i] = np.logaddexp.reduce(steps + (emit[i + 1] + backward[i + 1]), axis=1)
-                total = np.logaddexp.reduce(forward[-1])
-                wrong = -np.exp(forward + backward - total)
-                wrong[np.arange(n), truth] += 1
-                change = np.zeros((3, 3))
-                change[OUTSIDE] += wrong[0]
-                for i in range(1, n):
-                    change -= np.exp(forward[i - 1][:, None] + steps + emit[i] + backward[i] - total)
-                    change[truth[i - 1], truth[i]] += 1
+            for k in rng.permutation(len(batches)):
+                some, used, places = batches[k]
+                now = weights[used]
+                wrong, change = self._gaps(_summed(now, places), y[some], before[some])
                 step_squares += change**2
                 self.steps += 0.3 * change / np.sqrt(step_squares)
-                for token, gap in zip(run, wrong, strict=True):
-                    for f in token:
-                        squares[f] = squares.get(f, 1e-6) + gap**2
-                        self.weights[f] = self.weights.get(f, np.zeros(3)) * 0.9999 + 0.3 * gap / np.sqrt(squares[f])
+                up = np.stack([np.bincount(places.ravel(), np.repeat(wrong[..., tag].ravel(), x.shape[2]), len(used))
+                               for tag in range(3)], 1)
+                up[used == 0] = 0
+                squares[used] += up**2
+                weights[used] = now + 0.3 * up / np.sqrt(squares[used])
+        self.weights, self._ready = dict(zip(names, weights[1:], strict=True)), None
         return self
 
+    def _gaps(self, emit: np.ndarray, truth: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far the expected tags, and pairs of tags, are from the true ones."""
+        move = np.exp(self.steps + self.allowed)
+        emit = np.exp(np.maximum(emit - emit.max(2, keepdims=True), -60))
+        forward, backward = np.empty_like(emit), np.ones_like(emit)
+        now = move[before] * emit[:, 0]
+        forward[:, 0] = now / now.sum(1, keepdims=True)
+        for i in range(1, emit.shape[1]):
+            now = forward[:, i - 1] @ move * emit[:, i]
+            forward[:, i] = now / now.sum(1, keepdims=True)
+        for i in range(emit.shape[1] - 2, -1, -1):
+            now = (emit[:, i + 1] * backward[:, i + 1]) @ move.T
+            backward[:, i] = now / now.sum(1, keepdims=True)
+        likely = forward * backward
+        wrong = np.eye(3)[truth] - likely / likely.sum(2, keepdims=True)
+        pairs = forward[:, :-1, :, None] * move * (emit * backward)[:, 1:, None, :]
+        change = -(pairs / pairs.sum((2, 3), keepdims=True)).sum((0, 1))
+        np.add.at(change, (truth[:, :-1], truth[:, 1:]), 1)
+        np.add.at(change, before, wrong[:, 0])
+        return wrong, change
+
     def tags(self, run: list[list[str]]) -> list[int]:
         """The likeliest tags, by Viterbi; without a decision, outside."""
-        emit, steps = self._emissions(run), self.steps + self.allowed
-        best, back = steps[OUTSIDE] + emit[0], []
-        for scores in emit[1:]:
-            ways = best[:, None] + steps
-            back.append(ways.argmax(0))
-            best = ways.max(0) + scores
-        tags = [int(best.argmax())]
-        for choice in reversed(back):
-            tags.append(int(choice[tags[-1]]))
-        return tags[::-1]
+        return self.decode(self._emissions(run)).tolist()
+
+    def text_tags(self, text: str, parts: list[str]) -> np.ndarray:
+        """The likeliest tags of all tokens of a text."""
+        if self._ready is None:
+            numbers = {name: i for i, name in enumerate(self.weights, 1)}
+            self._ready = (FeatureReader(lambda name: numbers.get(name, 0)), np.array([np.zeros(3), *self.weights.values()]))
+        reader, weights = self._ready
+        return self.decode(_summed(weights, reader.read(text, parts)))
+
+    def _most_gained(self) -> tuple[float, float]:
+        """The most that steps between tags can gain by a token not being outside.
+
+        The second figure is for a next token inside, which would have to begin instead.
+        """
+        s = self.steps + self.allowed
+        alone = max(s[a, t] - s[a, OUTSIDE] + more for a, t in product(range(3), (BEGIN, INSIDE))
+                    for more in (0, *(s[t, b] - s[OUTSIDE, b] for b in (OUTSIDE, BEGIN))))
+        followed = max(s[a, t] + s[t, INSIDE] - s[a, OUTSIDE] - s[OUTSIDE, BEGIN] + more
+                       for a, t in product(range(3), (BEGIN, INSIDE)) for more in (0, *(s[INSIDE] - s[BEGIN])))
+        return alone, followed
+
+    def decode(self, emit: np.ndarray) -> np.ndarray:
+        """Viterbi over the whole chain; it only has to walk where a token isn't outside beyond doubt."""
+        steps, tags = self.steps + self.allowed, np.full(len(emit), OUTSIDE)
+        alone, followed = self._most_gained()
+        after = np.append(emit[1:, INSIDE] - emit[1:, BEGIN], -np.inf)
+        doubt = np.flatnonzero(emit[:, OUTSIDE] - emit[:, BEGIN:].max(1) <= np.maximum(alone, followed + after))
+        if not len(doubt):
+            return tags
+        for run in np.split(doubt, np.flatnonzero(np.diff(doubt) > 1) + 1):
+            best, back = steps[OUTSIDE] + emit[run[0]], []
+            for scores in emit[run[1:]]:
+                ways = best[:, None] + steps
+                back.append(ways.argmax(0))
+                best = ways.max(0) + scores
+            if run[-1] + 1 < len(emit):
+                best = best + steps[:, OUTSIDE]
+            tag = int(best.argmax())
+            tags[run[-1]] = tag
+            for place, choice in zip(run[-2::-1], reversed(back), strict=True):
+                tags[place] = tag = int(choice[tag])
+        return tags
 
 
 def find_secrets(text: str, tagger: SecretTagger) -> list[Span]:
     """All spans by start, then kind; the field's own don't overlap those of the patterns."""
     base = pattern_spans(text)
+    parts = _TOKEN.split(text)
+    tags = tagger.text_tags(text, parts)
     found = []
-    for run in candidate_runs(text):
-        if all(any(s < end and start < e for _, s, e in base) for start, end in run):
-            continue  # nothing left to add
-        start = last = None
-        tags = tagger.tags([features(text, token) for token in run])
-        for (low, high), tag in [*zip(run, tags, strict=True), ((0, 0), OUTSIDE)]:
-            if start is not None and tag != INSIDE:
-                found.append(("model", start, last))
-                start = None
-            if tag == BEGIN:
-                start = low
-            last = high
+    if tags.any():
+        starts, ends = _bounds(parts)
+        for i in np.flatnonzero(tags == BEGIN).tolist():
+            last = i
+            while last + 1 < len(tags) and tags[last + 1] == INSIDE:
+                last += 1
+            start = int(starts[i])
+            while start and text[start - 1] in "+/_-":
+                start -= 1
+            found.append(("model", start, int(ends[last])))
     added = [f for f in found if not any(s < f[2] and f[1] < e for _, s, e in base)]
     return sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def learn_secrets(texts: list[str]) -> SecretTagger:
     """Fit a tagger to texts whose secrets are those that the patterns find."""
-    runs, tags = [], []
+    numbers: dict[str, int] = {}
+    reader = FeatureReader(lambda name: numbers.setdefault(name, len(numbers) + 1))
+    rows, truth = [np.zeros((0, 8), np.int32)], [np.zeros(0, np.int64)]
     for text in texts:
-        spans = pattern_spans(text)
-        for run in candidate_runs(text):
-            of = [next((span for span in spans if span[1] < end and start < span[2]), None) for start, end in run]
-            runs.append([features(text, token) for token in run])
-            tags.append([OUTSIDE if s is None else INSIDE if i and of[i - 1] == s else BEGIN for i, s in enumerate(of)])
-    return SecretTagger().fit(runs, tags)
+        parts = _TOKEN.split(text)
+        rows.append(reader.read(text, parts))
+        tags = np.full(len(parts) // 2, OUTSIDE)
+        starts, ends = _bounds(parts)
+        for kind, start, end in pattern_spans(text):
+            if kind == "assign":  # the name before the value is no secret
+                start = _ASSIGN.match(text, start).start(1)
+            low, high = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+            if low < high and not tags[low:high].any():
+                tags[low], tags[low + 1 : high] = BEGIN, INSIDE
+        truth.append(tags)
+    return SecretTagger().fit(list(numbers), np.concatenate(rows), np.concatenate(truth))
 
 
 def fit_tagger(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SecretTagger:
