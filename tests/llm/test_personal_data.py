@@ -41,6 +41,14 @@ def test_logins_and_announced_numbers_are_added():
         "joe:pw12@files.example.org", "DE89 3704 0044 0532 0130 00", "12345678"]
 
 
+def test_announced_numbers_are_judged_by_their_kind():
+    found = lambda text: [text[s:e] for kind, s, e in find_personal_data(text) if kind == "account"]
+    assert found("passport K1234567, Passport no. C01X00T47 and passport RENEWAL or passport 2019") == ["K1234567", "C01X00T47"]
+    assert found("IBAN: GB29 NWBK 6016 1331 9268 19 OR CASH") == ["GB29 NWBK 6016 1331 9268 19"]
+    assert found("account GB29NWBK60161331926819.") == ["GB29NWBK60161331926819"]
+    assert found("IBAN: GB28 NWBK 6016 1331 9268 19") == []
+
+
 def test_rows_without_text(spark):
     rows = [(1, None, "x"), (2, "", "x"), (None, "mail a@b.cd", "x"), (4, "word " * 100_000 + "a@b.cd", "x")]
     got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()}

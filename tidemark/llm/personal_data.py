@@ -31,8 +31,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A login in an address: user and password before the host.
 _LOGIN = re.compile(r"[A-Za-z0-9._%+-]+:[^\s/@:]+@[A-Za-z0-9.-]+")
-# An announced number: the cue, a few joining words or signs, then letters and digits.
-_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))?[ :=#]{1,3}([A-Z]{0,2}[0-9][A-Z0-9]*(?:[ -][A-Z0-9]*[0-9][A-Z0-9]*)*)\b")
+# What may stand between a cue and the number that it announces.
+_ANNOUNCES = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))?[ :=#]{1,3}")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}\b")
+_ACCOUNT = re.compile(r"[A-Z]{0,2}[0-9][A-Z0-9]*(?:[ -][A-Z0-9]*[0-9][A-Z0-9]*)*\b")
+_PASSPORT = re.compile(r"(?=[A-Z]*[0-9])[A-Z0-9]{6,9}\b")
 
 Span = tuple[str, int, int]
 
@@ -47,7 +50,7 @@ def _anchors() -> ahocorasick.Automaton:
     automaton.add_word("://", "scheme")
     for cue in CUES:
         for form in (cue, cue.upper(), cue.capitalize()):
-            automaton.add_word(form, "cue")
+            automaton.add_word(form, cue)
     automaton.make_automaton()
     return automaton
 
@@ -66,6 +69,26 @@ def _is_byte(part: str) -> bool:
     return len(part) < 3 or len(part) == 3 and part <= "255"
 
 
+def is_iban(text: str) -> bool:
+    """Whether length and check digits are those of an international account number."""
+    signs = [c for c in text if c not in " -"]
+    return 15 <= len(signs) <= 34 and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+
+
+def _announced_end(text: str, start: int, cue: str) -> int:
+    """Where the number that begins at ``start`` ends; ``start`` itself if none does."""
+    if m := _IBAN.match(text, start):
+        # Words in capitals may follow, so the number can end after any group.
+        for end in range(m.end(), start, -1):
+            if (end == m.end() or text[end] in " -") and is_iban(text[start:end]):
+                return end
+    if (m := _ACCOUNT.match(text, start)) and 8 <= len(_number(m[0])) <= 30:
+        return m.end()
+    if cue == "passport" and (m := _PASSPORT.match(text, start)):
+        return m.end()
+    return start
+
+
 def find_personal_data(text: str) -> list[Span]:
     """All spans as (kind, start, end), by kind and start; spans of one kind don't overlap."""
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
@@ -99,8 +122,9 @@ def find_personal_data(text: str) -> list[Span]:
         elif anchor == "scheme":
             if end >= after["url"] and (m := _LOGIN.match(text, end + 1)):
                 add("url", end + 1, m.end(), True)
-        elif end >= after["account"] and (m := _ACCOUNT.match(text, end + 1)):
-            add("account", m.start(1), m.end(1), 8 <= len(_number(m[1])) <= 30)
+        elif end >= after["account"] and (m := _ANNOUNCES.match(text, end + 1)):
+            stop = _announced_end(text, m.end(), anchor)
+            add("account", m.end(), stop, stop > m.end())
     return [span for kind in KINDS for span in found[kind]]
 
 
