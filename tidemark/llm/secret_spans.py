@@ -161,7 +161,8 @@ class SecretTagger:
         for low in range(0, n, size):
             some = order[low : low + size]
             used, places = np.unique(x[some], return_inverse=True)
-            batches.append((some, used, places.reshape(x[some].shape)))
+            batches.append((some, used, places.reshape(x[some].shape).astype(np.int32)))
+        del x, rows  # the batches hold all that is needed
         for _ in range(epochs):
             for k in rng.permutation(len(batches)):
                 some, used, places = batches[k]
@@ -169,7 +170,7 @@ class SecretTagger:
                 wrong, change = self._gaps(_summed(now, places), y[some], before[some])
                 step_squares += change**2
                 self.steps += 0.3 * change / np.sqrt(step_squares)
-                up = np.stack([np.bincount(places.ravel(), np.repeat(wrong[..., tag].ravel(), x.shape[2]), len(used))
+                up = np.stack([np.bincount(places.ravel(), np.repeat(wrong[..., tag].ravel(), places.shape[2]), len(used))
                                for tag in range(3)], 1)
                 up[used == 0] = 0
                 squares[used] += up**2
@@ -282,7 +283,9 @@ def learn_secrets(texts: list[str]) -> SecretTagger:
             if low < high and not tags[low:high].any():
                 tags[low], tags[low + 1 : high] = BEGIN, INSIDE
         truth.append(tags)
-    return SecretTagger().fit(list(numbers), np.concatenate(rows), np.concatenate(truth))
+    table = np.concatenate(rows)
+    del rows, reader  # large, and not needed to learn
+    return SecretTagger().fit(list(numbers), table, np.concatenate(truth))
 
 
 def fit_tagger(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SecretTagger:
