@@ -97,24 +97,22 @@ def similar_entities(masters: DataFrame) -> DataFrame:
                         F.col("distance").cast("int").alias("distance"))
 
 
-def link_entities(coins: DataFrame) -> DataFrame:
+def link_entities(coins: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One mapping per current coin to the master of its current normalized symbol.
 
     Every normalized symbol has a master (existing or new), so the mapping is a
     projection of the coin table; a coin whose symbol changed simply points to
-    the new master.
+    the new master.  ``keep`` names columns of the coins to return as well.
     """
     return coins.select(
         "source", "external_id", normalized_symbol(F.col("symbol")).alias("canonical_symbol"),
         F.lit(1).cast("decimal(5,3)").alias("confidence"),
-        (F.col("source") == S.PRIMARY_SOURCE).alias("is_primary"))
+        (F.col("source") == S.PRIMARY_SOURCE).alias("is_primary"), *keep)
 
 
-def entity_across_sources(links: DataFrame, coins: DataFrame, symbol: str = "BTC") -> DataFrame:
+def entity_across_sources(coins: DataFrame, symbol: str = "BTC") -> DataFrame:
     """Each source's price, cap and update time for one entity, newest first."""
-    rows = (links.filter(F.col("canonical_symbol") == symbol)
-            .join(coins.select("source", "external_id", "current_price", "market_cap", "last_updated"),
-                  ["source", "external_id"]))
+    rows = link_entities(coins, ("current_price", "market_cap", "last_updated")).filter(F.col("canonical_symbol") == symbol)
     order = [F.col("last_updated").desc(), F.col("source"), F.col("external_id")]
     ranked = with_position(rows, F.date_trunc("day", "last_updated"), order, bucket_descending=True)
     return ranked.select("position", "canonical_symbol", "source", "external_id", "current_price", "market_cap",
@@ -131,10 +129,9 @@ def multi_source_entities(masters: DataFrame, links: DataFrame) -> DataFrame:
         "canonical_symbol", "canonical_name", F.col("source_count").cast("bigint").alias("source_count"), "sources")
 
 
-def primary_records(links: DataFrame, coins: DataFrame) -> DataFrame:
+def primary_records(coins: DataFrame) -> DataFrame:
     """Price and confidence of each primary mapping."""
-    return (links.filter("is_primary")
-            .join(coins.select("source", "external_id", "current_price"), ["source", "external_id"])
+    return (link_entities(coins, ("current_price",)).filter("is_primary")
             .select("canonical_symbol", "source", "external_id", "current_price", "confidence"))
 
 

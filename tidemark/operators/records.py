@@ -17,6 +17,7 @@ from tidemark.functions import jsonvalues as J
 from tidemark.functions.numbers import decimal_text_value, is_decimal_text, to_fixed_point, zero_to_null
 from tidemark.functions.text import prefix
 from tidemark.functions.timestamps import parse_iso_datetime, parse_timestamp_text
+from tidemark.operators.source_spec import SourceSpec
 
 
 # Mapped coin value columns before the column rules, as doubles for the measures.
@@ -215,6 +216,39 @@ def check_feed(scanned: DataFrame) -> DataFrame:
     return _finish(df, zero_is_null=False)
 
 
+def check_with_spec(scanned: DataFrame, spec: SourceSpec, seen_at: Column | None = None) -> DataFrame:
+    """Validation, mapped values and column rules of a user-defined source's records (``batch``, ``ordinal``, ``raw``).
+
+    ``ordinal`` is the order of arrival, and ``seen_at`` the time at which the
+    records came to be known.
+    """
+    df = with_json_fields(scanned, "raw", list(spec.fields))
+    df = df.withColumn("_ts", F.when(_kind(spec.timestamp) == "string", parse_timestamp_text(_text(spec.timestamp))))
+    texts = {spec.id_field, *spec.required} | ({spec.symbol_field} if spec.fixed_symbol is None else set())
+    checks = [(f, _kind(f) != "string") for f in texts - {spec.timestamp}]
+    checks.append((spec.timestamp, F.col("_ts").isNull()))
+    values = {}
+    for measure in S.MEASURES:
+        values[f"{measure}_v"] = F.lit(None if spec.zero_is_null else 0.0).cast("double")
+        if measure in spec.measures:
+            fails, values[f"{measure}_v"] = _json_measure(spec.measures[measure])
+            checks.append((spec.measures[measure], fails))
+    symbol = F.upper(_text(spec.symbol_field)) if spec.fixed_symbol is None else F.lit(spec.fixed_symbol)
+    name = F.lit(None).cast("string") if spec.name_field is None else _text(spec.name_field)
+    order = _arrival(F.lit(None), F.lit(""), F.col("ordinal"), F.lit(0))
+    df = df.select(
+        F.lit(spec.name).alias("source"), F.col("batch").cast("string").alias("batch"), F.col("ordinal").cast("bigint").alias("ordinal"),
+        "raw", F.coalesce(_archive_id(spec.id_field), F.lit("unknown")).alias("archive_id"),
+        _error_list(sorted(checks, key=lambda c: c[0])).alias("errors"),
+        _text(spec.id_field).alias("external_id"), symbol.alias("symbol"),
+        (prefix(name, spec.name_length) if spec.name_length else name).alias("name"),
+        *[v.alias(k) for k, v in values.items()],
+        F.col("_ts").alias("last_updated"), order.alias("arrival"),
+        F.struct((F.lit(None) if seen_at is None else seen_at).cast("timestamp").alias("time"),
+                 F.lit(len(S.SOURCE_ORDER) + 1).alias("rank"), order.alias("order")).alias("first_seen"))
+    return _finish(df, zero_is_null=spec.zero_is_null)
+
+
 COIN_AND_ORDER = (*S.COIN_COLUMNS, "arrival", "first_seen")
 
 

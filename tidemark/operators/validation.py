@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.records import COIN_AND_ORDER
@@ -40,13 +40,16 @@ def enforce_column_types(checked: DataFrame) -> DataFrame:
     return checked.filter("valid").select("source", "batch", "ordinal", "type_errors")
 
 
+def rejection_reasons() -> Column:
+    """Sorted distinct names of what is wrong with a checked record."""
+    return F.array_sort(F.array_distinct(F.concat(F.col("errors"), F.coalesce("type_errors", F.array().cast("array<string>")))))
+
+
 def split_rejects(checked: DataFrame) -> DataFrame:
     """Records failing validation or column rules, with the sorted distinct reasons."""
-    reasons = F.array_sort(F.array_distinct(F.concat(F.col("errors"),
-                                                     F.coalesce("type_errors", F.array().cast("array<string>")))))
     return (checked.filter(~F.col("loadable"))
             .select("source", "batch", "ordinal", F.col("archive_id").alias("external_id"),
-                    reasons.alias("reasons")))
+                    rejection_reasons().alias("reasons")))
 
 
 def loadable(checked: DataFrame) -> DataFrame:

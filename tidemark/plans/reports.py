@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas as S
 from tidemark.functions.jsonvalues import top_level_keys
-from tidemark.operators import drift, entities, history, incremental, listings, metrics, normalize, records, runs, validation
+from tidemark.operators import (drift, entities, history, incremental, listings, metrics, normalize, records, runs, source_spec,
+                                validation)
 from tidemark.plans.landing import DEFAULT_AS_OF, Landing
 from tidemark.plans.state import StateStore
 from tidemark.session import new_state_root
@@ -94,7 +95,7 @@ def normalize_with_spec(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
     scanned = landing.market_scan.select(landing.market_scan["batch_id"].cast("string").alias("batch"),
                                          "ordinal", "raw")
-    return normalize.normalize_with_spec(scanned, normalize.MARKET_SPEC)
+    return normalize.normalize_with_spec(scanned, source_spec.MARKET_SPEC)
 
 
 # Incremental loading.
@@ -190,8 +191,7 @@ def link_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_across_sources(spark: SparkSession, root: str) -> DataFrame:
-    landing = Landing(spark, root)
-    return entities.entity_across_sources(entities.link_entities(landing.coins), landing.coins, "BTC")
+    return entities.entity_across_sources(Landing(spark, root).coins, "BTC")
 
 
 def multi_source_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -200,8 +200,7 @@ def multi_source_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def primary_records(spark: SparkSession, root: str) -> DataFrame:
-    landing = Landing(spark, root)
-    return entities.primary_records(entities.link_entities(landing.coins), landing.coins)
+    return entities.primary_records(Landing(spark, root).coins_of(S.PRIMARY_SOURCE))
 
 
 def entity_counts(spark: SparkSession, root: str) -> DataFrame:
