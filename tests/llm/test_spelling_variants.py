@@ -34,7 +34,7 @@ def made_up_uses():
             at = rng.randrange(len(w) + 1)
             w = rng.choice([w[:at] + rng.choice("abc") + w[at:], w[:at] + w[at + 1 :], w[:at] + rng.choice("abÿ") + w[at + 1 :]])
             words.add(w)
-    return {w: rng.choice([1, 4, 5, 5, 25, 26, 130, 700]) for w in words}
+    return {w: rng.choice([1, 4, 5, 5, 25, 26, 130, 700]) for w in sorted(words)}
 
 
 def test_forms_agree_with_all_pairs(spark, monkeypatch):

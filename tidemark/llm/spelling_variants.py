@@ -8,7 +8,6 @@ length less one, a single insertion, deletion or replacement lies between them.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -26,8 +25,8 @@ TIMES_COMMONER = 5
 TILE_WORDS = 1024
 BATCH_WORDS = 50_000
 STRIP = 64  # words compared with a whole tile at a time
-_RUN = re.compile("[A-Za-zÀ-ÿ]+")
-_LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+# In Latin-1 the letters from À to ÿ end the table; only A to Z are put in lower case, and all else parts words.
+_LETTERS = bytes(i + 32 if 65 <= i <= 90 else i if 97 <= i <= 122 or i >= 192 else 32 for i in range(256))
 
 
 def word_uses(documents: DataFrame) -> DataFrame:
@@ -37,10 +36,10 @@ def word_uses(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, words, counts = [], [], []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                uses = Counter(_RUN.findall(text.translate(_LOWER))) if text else {}
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                uses = Counter((text or "").encode("latin-1", "replace").translate(_LETTERS).split())
                 ids += [doc_id] * len(uses)
-                words += uses.keys()
+                words += [word.decode("latin-1") for word in uses]
                 counts += uses.values()
                 if len(ids) > BATCH_WORDS:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, words, counts), types)], names)
@@ -78,15 +77,18 @@ def _tiles(words: DataFrame) -> DataFrame:
 
 def _agreement(words: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each pair of padded words, how many code points agree before the first that doesn't."""
-    differ = words[:, None, :] != others[None, :, :]
-    return np.where(differ.any(2), differ.argmax(2), words.shape[1])
+    alike, length = np.ones((len(words), len(others)), bool), np.zeros((len(words), len(others)), np.int16)
+    for ours, theirs in zip(words.T, others.T, strict=True):
+        alike &= ours[:, None] == theirs
+        length += alike
+    return length
 
 
-def near_words(words: list[str], uses: list[int], longest: int, at_end: bool, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def near_words(words: list[str], uses: list[int], longest: int, at_end: bool, blocks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Per word of a tile the number of words one edit away, and the place of the commonest (first by code points on ties).
 
-    Only pairs whose longer word has ``longest`` letters count, between blocks
-    if there are two; and at the end only those that don't share the first half
+    Only pairs whose longer word has ``longest`` letters count, and of those
+    between two ``blocks`` only pairs from both; and at the end only those that don't share the first half
     too, as they have met there.
     """
     sizes = np.array([len(w) for w in words])
@@ -97,7 +99,6 @@ def near_words(words: list[str], uses: list[int], longest: int, at_end: bool, bl
     rank[sorted(range(len(words)), key=lambda i: (-uses[i], words[i]))] = np.arange(len(words))
     by_rank = np.argsort(rank)
     counts, best = np.zeros(len(words), np.int64), np.full(len(words), -1)
-    two = blocks.min() != blocks.max()
     for low in range(0, len(words), STRIP):
         part = slice(low, low + STRIP)
         prefix = _agreement(np.where(heads[part] < 0, -2, heads[part]), heads)
@@ -105,7 +106,7 @@ def near_words(words: list[str], uses: list[int], longest: int, at_end: bool, bl
         near = (prefix + suffix >= longest - 1) & (np.maximum(sizes[part, None], sizes) == longest)
         if at_end:
             near &= prefix < longest // 2
-        if two:
+        if blocks is not None:
             near &= blocks[part, None] != blocks
         near[np.arange(len(near)), np.arange(low, low + len(near))] = False
         counts[part] = near.sum(1)
@@ -125,11 +126,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns, (pa.string(), pa.int64(), pa.string(), pa.int64()), strict=True)], names)
 
     rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-    for (longest, at_end, *_), tile in groupby(rows, key=lambda row: row[:5]):
+    for (longest, at_end, _, low, high), tile in groupby(rows, key=lambda row: row[:5]):
         *_, own, words, uses = zip(*tile, strict=True)
         if len(words) == 1:
             continue
-        counts, best = near_words(words, uses, longest, at_end, np.array(own))
+        counts, best = near_words(words, uses, longest, at_end, np.array(own) if low < high else None)
         found += [(words[i], int(counts[i]), words[best[i]], uses[best[i]]) for i in np.flatnonzero(counts)]
         if len(found) > 10_000:
             yield batch()
