@@ -68,7 +68,7 @@ def test_viterbi_agrees_with_trying_all_tags():
     rng = np.random.default_rng(1)
     tagger = SecretTagger()
     tagger.steps = rng.normal(size=(3, 3))
-    tagger.weights = {f: rng.normal(size=3) for f in "abcdef"}
+    tagger.weights = rng.normal(size=tagger.weights.shape)
     for _ in range(50):
         run = [list(rng.choice(list("abcdefg"), 2)) for _ in range(5)]
         emit = tagger._emissions(run)

@@ -15,14 +15,17 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import read_table, stored
 
 KINDS = ("assign", "access", "hex", "model")
 MASK = "[SECRET]"
 SAMPLE_DOCUMENTS = 4000
+SAMPLE_CHARS = 20_000_000  # and at most this much text
+FEATURES = 1 << 18  # rows of the table of weights, found by hash; the first is always zero
 EPOCHS = 12
 PIECE = 32  # tokens learned from in one go, given the tag before them
 KEPT_STRINGS = 400_000
@@ -73,18 +76,23 @@ def _gap_features(gap: str) -> list[str]:
     return [f"sign before {gap.rstrip()[-1:]}", f"sign after {gap[:1]}"]
 
 
+def feature_row(name: str) -> int:
+    """The row of a feature in the table of weights; few share one."""
+    return xxhash.xxh3_64_intdigest(name) % (FEATURES - 1) + 1
+
+
 class _Numbers(dict):
     """For each string met, the row of ``table`` with the numbers of its features."""
 
-    def __init__(self, describe: Callable[[str], list[str]], number: Callable[[str], int]) -> None:
-        self.describe, self.number = describe, number
+    def __init__(self, describe: Callable[[str], list[str]]) -> None:
+        self.describe = describe
         self.table = np.zeros((1024, len(describe(""))), np.int32)
 
     def __missing__(self, text: str) -> int:
         row = len(self)
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = [self.number(f) for f in self.describe(text)]
+        self.table[row] = [feature_row(f) for f in self.describe(text)]
         self[text] = row
         return row
 
@@ -98,16 +106,15 @@ class _Numbers(dict):
 class FeatureReader:
     """Turns texts into the numbers of their tokens' features; zero stands for none."""
 
-    def __init__(self, number: Callable[[str], int]) -> None:
-        self.number = number
-        self.tokens, self.gaps = _Numbers(_token_features, number), _Numbers(_gap_features, number)
+    def __init__(self) -> None:
+        self.tokens, self.gaps = _Numbers(_token_features), _Numbers(_gap_features)
 
     def read(self, text: str, parts: list[str]) -> np.ndarray:
         """One row per token; ``parts`` are gaps and tokens by turns."""
         tokens, gaps = self.tokens.of(parts[1::2]), self.gaps.of(parts[::2])
         rows = np.zeros((len(tokens), 8), np.int32)
-        rows[:, 0] = self.number("always")
-        rows[:, 1] = self.number(f"file {'{' in text}{';' in text}{'=' in text}")
+        rows[:, 0] = feature_row("always")
+        rows[:, 1] = feature_row(f"file {'{' in text}{';' in text}{'=' in text}")
         rows[:, 2:4] = tokens[:, :2]
         rows[1:, 4], rows[:-1, 5] = tokens[:-1, 2], tokens[1:, 3]
         rows[:, 6], rows[:, 7] = gaps[:-1, 0], gaps[1:, 1]
@@ -129,53 +136,44 @@ class SecretTagger:
     """Weights of the field: one per feature and tag, and one per pair of tags."""
 
     def __init__(self) -> None:
-        self.weights: dict[str, np.ndarray] = {}
+        self.weights = np.zeros((FEATURES, 3), np.float32)
         self.steps = np.zeros((3, 3))
         self.allowed = np.zeros((3, 3))
         self.allowed[OUTSIDE, INSIDE] = -1e9
-        self._ready: tuple[FeatureReader, np.ndarray] | None = None
+        self._reader: FeatureReader | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_ready": None}
+        return self.__dict__ | {"_reader": None}
 
     def _emissions(self, run: list[list[str]]) -> np.ndarray:
-        none = np.zeros(3)
-        return np.array([sum((self.weights.get(f, none) for f in token), none) for token in run])
+        return np.array([self.weights[[feature_row(f) for f in token]].sum(0) for token in run], float)
 
-    def fit(self, names: list[str], rows: np.ndarray, truth: np.ndarray, epochs: int = EPOCHS) -> SecretTagger:
+    def fit(self, rows: np.ndarray, truth: np.ndarray, epochs: int = EPOCHS) -> SecretTagger:
         """Climb the conditional likelihood of the tags, with steps that shrink per weight.
 
-        ``rows`` number each token's features by their place in ``names``, from
-        one on.  Tokens are learned from in pieces, each given the tag before it.
+        ``rows`` hold each token's features by their place in the table of weights,
+        and both they and the tags fill whole pieces.  Tokens are learned from in
+        pieces, each given the tag before it.
         """
-        n = -(-len(truth) // PIECE)
-        x, y = np.zeros((n * PIECE, rows.shape[1]), np.int32), np.zeros(n * PIECE, np.int64)
-        x[: len(rows)], y[: len(truth)] = rows, truth
-        before = np.append(OUTSIDE, y[:-1])[::PIECE]
-        x, y = x.reshape(n, PIECE, rows.shape[1]), y.reshape(n, PIECE)
-        weights = np.zeros((len(names) + 1, 3))
-        squares, step_squares = np.full(weights.shape, 1e-6), np.full((3, 3), 1e-6)
+        n = len(truth) // PIECE
+        before = np.append(OUTSIDE, truth[:-1])[::PIECE]
+        x, y = rows.reshape(n, PIECE, -1), truth.reshape(n, PIECE)
+        squares, step_squares = np.full(self.weights.shape, 1e-6, np.float32), np.full((3, 3), 1e-6)
         size, rng = min(max(n // 64, 1), 256), np.random.default_rng(0)
         order = rng.permutation(n)
-        batches = []
-        for low in range(0, n, size):
-            some = order[low : low + size]
-            used, places = np.unique(x[some], return_inverse=True)
-            batches.append((some, used, places.reshape(x[some].shape).astype(np.int32)))
-        del x, rows  # the batches hold all that is needed
         for _ in range(epochs):
-            for k in rng.permutation(len(batches)):
-                some, used, places = batches[k]
-                now = weights[used]
-                wrong, change = self._gaps(_summed(now, places), y[some], before[some])
+            for low in rng.permutation(range(0, n, size)):
+                some = order[low : low + size]
+                places = x[some]
+                wrong, change = self._gaps(_summed(self.weights, places).astype(float), y[some], before[some])
                 step_squares += change**2
                 self.steps += 0.3 * change / np.sqrt(step_squares)
-                up = np.stack([np.bincount(places.ravel(), np.repeat(wrong[..., tag].ravel(), places.shape[2]), len(used))
+                used, at = np.unique(places, return_inverse=True)
+                up = np.stack([np.bincount(at.ravel(), np.repeat(wrong[..., tag].ravel(), places.shape[2]), len(used))
                                for tag in range(3)], 1)
                 up[used == 0] = 0
                 squares[used] += up**2
-                weights[used] = now + 0.3 * up / np.sqrt(squares[used])
-        self.weights, self._ready = dict(zip(names, weights[1:], strict=True)), None
+                self.weights[used] += 0.3 * up / np.sqrt(squares[used])
         return self
 
     def _gaps(self, emit: np.ndarray, truth: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,11 +203,9 @@ class SecretTagger:
 
     def text_tags(self, text: str, parts: list[str]) -> np.ndarray:
         """The likeliest tags of all tokens of a text."""
-        if self._ready is None:
-            numbers = {name: i for i, name in enumerate(self.weights, 1)}
-            self._ready = (FeatureReader(lambda name: numbers.get(name, 0)), np.array([np.zeros(3), *self.weights.values()]))
-        reader, weights = self._ready
-        return self.decode(_summed(weights, reader.read(text, parts)))
+        if self._reader is None:
+            self._reader = FeatureReader()
+        return self.decode(_summed(self.weights, self._reader.read(text, parts)))
 
     def _most_gained(self) -> tuple[float, float]:
         """The most that steps between tags can gain by a token not being outside.
@@ -266,35 +262,57 @@ def find_secrets(text: str, tagger: SecretTagger) -> list[Span]:
     return sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def pattern_tags(text: str, parts: list[str]) -> np.ndarray:
+    """Tags of the text's tokens by what the patterns find."""
+    tags = np.full(len(parts) // 2, OUTSIDE, np.int8)
+    starts, ends = _bounds(parts)
+    for kind, start, end in pattern_spans(text):
+        if kind == "assign":  # the name before the value is no secret
+            start = _ASSIGN.match(text, start).start(1)
+        low, high = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        if low < high and not tags[low:high].any():
+            tags[low], tags[low + 1 : high] = BEGIN, INSIDE
+    return tags
+
+
 def learn_secrets(texts: list[str]) -> SecretTagger:
     """Fit a tagger to texts whose secrets are those that the patterns find."""
-    numbers: dict[str, int] = {}
-    reader = FeatureReader(lambda name: numbers.setdefault(name, len(numbers) + 1))
-    rows, truth = [np.zeros((0, 8), np.int32)], [np.zeros(0, np.int64)]
-    for text in texts:
+    reader, sizes = FeatureReader(), [len(_TOKEN.findall(text)) for text in texts]
+    whole = -(-sum(sizes) // PIECE) * PIECE
+    rows, truth = np.zeros((whole, 8), np.int32), np.zeros(whole, np.int8)
+    at = 0
+    for text, size in zip(texts, sizes, strict=True):
         parts = _TOKEN.split(text)
-        rows.append(reader.read(text, parts))
-        tags = np.full(len(parts) // 2, OUTSIDE)
-        starts, ends = _bounds(parts)
-        for kind, start, end in pattern_spans(text):
-            if kind == "assign":  # the name before the value is no secret
-                start = _ASSIGN.match(text, start).start(1)
-            low, high = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
-            if low < high and not tags[low:high].any():
-                tags[low], tags[low + 1 : high] = BEGIN, INSIDE
-        truth.append(tags)
-    table = np.concatenate(rows)
-    del rows, reader  # large, and not needed to learn
-    return SecretTagger().fit(list(numbers), table, np.concatenate(truth))
-
-
-def fit_tagger(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SecretTagger:
-    """Learn from at most ``sample`` texts, picked by the hash of their ids."""
-    ids = (documents.filter("doc_id is not null").select("doc_id").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumnRenamed("doc_id", "picked_id"))
-    texts = documents.join(ids, F.col("doc_id") == F.col("picked_id"), "left_semi").select("doc_id", "text").toPandas()
-    texts = texts.dropna(subset=["text"]).sort_values(["doc_id", "text"])
-    return learn_secrets(texts["text"].tolist())
+        rows[at : at + size], truth[at : at + size] = reader.read(text, parts), pattern_tags(text, parts)
+        at += size
+    return SecretTagger().fit(rows, truth)
+
+
+def fit_tagger(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> SecretTagger:
+    """Learn from at most ``sample`` texts of ``chars`` characters in all, picked by the hash of their ids.
+
+    One task learns from the sample, and only the weights come back.
+    """
+    key = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+    picked = (documents.filter("doc_id is not null and text is not null").select(*key, F.length("text").alias("size")).distinct()
+              .withColumn("pick", F.xxhash64("doc_id")).orderBy("pick", "doc_id", "text_hash").limit(sample))
+    so_far = F.sum("size").over(Window.orderBy("pick", "doc_id", "text_hash"))  # over the sample alone
+    picked = stored(picked.withColumn("so_far", so_far).filter(F.col("so_far") <= chars).select(
+        F.col("doc_id").alias("picked_id"), F.col("text_hash").alias("picked_text")), "sample-ids")
+    texts = documents.select(*key, F.col("text").cast("string").alias("text")).join(
+        picked, (F.col("doc_id") == F.col("picked_id")) & (F.col("text_hash") == F.col("picked_text")), "left_semi")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted({row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)})
+        tagger = learn_secrets([text for _, text in rows])
+        yield pa.RecordBatch.from_pydict({"weights": [tagger.weights.tobytes()], "steps": [tagger.steps.tobytes()]})
+
+    learned = texts.select("doc_id", "text").repartition(1).mapInArrow(learn, "weights binary, steps binary").first()
+    tagger = SecretTagger()
+    if learned is not None:
+        tagger.weights = np.frombuffer(learned.weights, np.float32).reshape(FEATURES, 3)
+        tagger.steps = np.frombuffer(learned.steps).reshape(3, 3)
+    return tagger
 
 
 def secret_spans(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
