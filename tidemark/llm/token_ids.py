@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of blanks this long are more than the faster library can match; looked for from their start only.
+_LONG_BLANKS = re.compile(r"(?<!\s)\s{100000}")
+
 
 def _byte_signs() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves, the others from code point 256 on."""
@@ -31,6 +36,13 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, path: str) -> list[int]:
     """Ids of the text; a special token's string in it is that token."""
+    if _LONG_BLANKS.search(text):
+        return _tokenizer(path).encode(text, add_special_tokens=False).ids
     return encoding(path).encode(text, allowed_special="all")
