@@ -54,3 +54,8 @@ def test_rows_without_text(spark):
     got = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()}
     assert (got[1].spans, got[2].n_email, got[None].spans, got[4].spans) == ("", 0, "email:5:11", "email:500000:500006")
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_runs_of_digits_after_a_cue_are_read_once():
+    for text in ("account 1 " + "1" * 1_000_000 + "x", "account " + "1 " * 500_000 + "x", "account 1" + " 1A" * 300_000 + "a"):
+        assert not [s for s in find_personal_data(text) if s[0] == "account"]

@@ -34,7 +34,8 @@ _LOGIN = re.compile(r"[A-Za-z0-9._%+-]+:[^\s/@:]+@[A-Za-z0-9.-]+")
 # What may stand between a cue and the number that it announces.
 _ANNOUNCES = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))?[ :=#]{1,3}")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}\b")
-_ACCOUNT = re.compile(r"[A-Z]{0,2}[0-9][A-Z0-9]*(?:[ -][A-Z0-9]*[0-9][A-Z0-9]*)*\b")
+# Groups are taken whole or not at all, so long runs of digits are read once.
+_ACCOUNT = re.compile(r"[A-Z]{0,2}[0-9][A-Z0-9]*+\b(?:[ -](?=[A-Z]*[0-9])[A-Z0-9]++\b)*+")
 _PASSPORT = re.compile(r"(?=[A-Z]*[0-9])[A-Z0-9]{6,9}\b")
 
 Span = tuple[str, int, int]
