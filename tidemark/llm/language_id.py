@@ -7,6 +7,7 @@ ways to cut it into pieces, which a forward pass gives without listing them.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -23,7 +24,7 @@ from tidemark.llm.tables import read_table, stored
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SAMPLE_DOCUMENTS = 200  # learned from per language
 ROUNDS = 3  # of expectation maximisation
-WORD_CHARS = 32  # longer words are scored in parts of this length
+WORD_CHARS = 32  # the chances of longer words may be too small for plain numbers, so they are summed as logarithms
 CACHED_WORDS = 400_000
 UNKNOWN = "und"
 
@@ -52,19 +53,35 @@ def _edges(word: str, pieces: dict[str, int] | set[str], longest: int) -> Iterat
                 yield i, j, piece
 
 
-def _parts(word: str) -> list[str]:
-    word = "▁" + word
-    return [word[i : i + WORD_CHARS] for i in range(0, len(word), WORD_CHARS)]
+def has_letter(text: str) -> bool:
+    """Whether any sign is a letter; fractions and numbers in circles are none."""
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
+def _expected_uses(length: int, edges: list[tuple[int, int, str]], weight: dict[str, float]) -> Iterator[tuple[str, float]]:
+    """How often each piece is used on average over a long word's segmentations."""
+    forward, backward = np.full(length + 1, -np.inf), np.full(length + 1, -np.inf)
+    forward[0] = backward[length] = 0
+    for i, j, piece in edges:
+        forward[j] = np.logaddexp(forward[j], forward[i] + math.log(weight[piece]))
+    for i, j, piece in reversed(edges):
+        backward[i] = np.logaddexp(backward[i], backward[j] + math.log(weight[piece]))
+    for i, j, piece in edges:
+        yield piece, math.exp(forward[i] + math.log(weight[piece]) + backward[j] - forward[length])
 
 
 def learn_pieces(words: Counter[str], pieces: set[str], rounds: int = ROUNDS) -> Counter[str]:
     """Expected counts of the pieces over all segmentations of the counted words."""
     longest = max(map(len, pieces), default=1)
-    graphs = [(len(part), n, list(_edges(part, pieces, min(longest, WORD_CHARS)))) for word, n in words.items() for part in _parts(word)]
+    graphs = [(len(word) + 1, n, list(_edges("▁" + word, pieces, longest))) for word, n in words.items()]
     weight: dict[str, float] = defaultdict(lambda: 1e-4)
     for _ in range(rounds):
         expected: Counter[str] = Counter()
         for length, n, edges in graphs:
+            if length > WORD_CHARS:
+                for piece, uses in _expected_uses(length, edges, weight):
+                    expected[piece] += n * uses
+                continue
             forward, backward = [1.0] + [0.0] * length, [0.0] * length + [1.0]
             for i, j, piece in edges:  # by start, so all ways into i are summed
                 forward[j] += forward[i] * weight[piece]
@@ -91,11 +108,44 @@ class PieceModel:
         self.rows: dict[str, int] = {}
         self.scores = np.empty((0, len(self.languages)))
 
+    def _pieces_from(self, word: str, i: int) -> Iterator[tuple[int, int]]:
+        """Each learned piece that starts at ``i``, by its end; a single sign always counts as one."""
+        begun, j = self.begun, i + 1
+        piece = begun.get(word[i], -1)
+        yield j, piece if piece >= 0 else len(self.pieces)
+        while j < len(word):
+            j += 1
+            piece = begun.get(word[i:j])
+            if piece is None:
+                return
+            if piece >= 0:
+                yield j, piece
+
+    def _score_long(self, word: str) -> np.ndarray:
+        """The forward pass of one word, in logarithms."""
+        word = "▁" + word
+        sums = np.full((len(word) + 1, len(self.languages)), -np.inf)
+        sums[0] = 0
+        for i in range(len(word)):
+            for j, piece in self._pieces_from(word, i):
+                sums[j] = np.logaddexp(sums[j], sums[i] + np.log(self.chances[piece]))
+        return sums[-1]
+
     def _score(self, words: list[str]) -> np.ndarray:
+        """Each word's likelihoods, as logarithms."""
+        scores = np.zeros((len(words), len(self.languages)))
+        short = [i for i, word in enumerate(words) if len(word) < WORD_CHARS]
+        if short:
+            scores[short] = self._score_short([words[i] for i in short])
+        for i in set(range(len(words))).difference(short):
+            scores[i] = self._score_long(words[i])
+        return scores
+
+    def _score_short(self, words: list[str]) -> np.ndarray:
         """The forward pass of all words at once, by the end of the pieces."""
-        parts = [(w, part) for w, word in enumerate(words) for part in _parts(word)]
+        parts = ["▁" + word for word in words]
         begun, unseen, flat = self.begun, len(self.pieces), []
-        for p, (_, part) in enumerate(parts):
+        for p, part in enumerate(parts):
             for i in range(len(part)):
                 j, piece = i + 1, begun.get(part[i], -1)
                 flat += (p, i, j, piece if piece >= 0 else unseen)
@@ -114,10 +164,8 @@ class PieceModel:
             ways = sums[some[:, 1], some[:, 0]] * self.chances[some[:, 3]]
             cut = np.flatnonzero(np.r_[True, some[1:, 0] != some[:-1, 0]])
             sums[end, some[cut, 0]] = np.add.reduceat(ways, cut)
-        length = np.array([len(part) for _, part in parts])
-        scores = np.zeros((len(words), len(self.languages)))
-        np.add.at(scores, [w for w, _ in parts], np.log(np.maximum(sums[length, np.arange(len(parts))], 1e-300)))
-        return scores
+        length = np.array([len(part) for part in parts], np.int64)
+        return np.log(sums[length, np.arange(len(parts))])
 
     @staticmethod
     def _by_end(edges: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
@@ -128,7 +176,7 @@ class PieceModel:
         """Language and its share of the likelihood, for each text."""
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
-        split = [words_of(text) if text and _LETTER.search(text) else [] for text in texts]
+        split = [words_of(text) if text and has_letter(text) else [] for text in texts]
         if len(self.rows) > CACHED_WORDS:
             self.rows, self.scores = {}, self.scores[:0]
         new = list(set().union(*split) - self.rows.keys())
