@@ -13,6 +13,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 import zstandard
@@ -27,6 +28,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20  # of a file's first records, for its dictionary
 DICTIONARY_FRAME = 0x184D2A5D
 COMPRESSION_LEVEL = 3
+READ_BYTES = 64 << 10
 ARCHIVED_AT = "2000-01-01T00:00:00Z"
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -97,8 +99,8 @@ def archive_pages(pages: DataFrame, folder: str, archived_at: str = ARCHIVED_AT)
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     A null html is an empty payload and a null url an empty address.  Of pages
     with equal payloads of at least 100 bytes the one with the smallest id is
-    written out and the others refer to it; a row given twice is written out
-    twice.  ``folder`` is a URI that all executors can write to.
+    written out and the others refer to it, those without an id too; a row given
+    twice is written out twice.  ``folder`` is a URI that all executors can write to.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          utf8(F.col("html")).alias("payload"))
@@ -108,27 +110,36 @@ def archive_pages(pages: DataFrame, folder: str, archived_at: str = ARCHIVED_AT)
              .select(F.col("digest").alias("same"), "first_id"))
     # Ids and digests are matched first; the payloads move once, by page.
     repeats = (pages.select("page_id", "digest").join(first, F.col("digest") == F.col("same"))
-               .filter("page_id > first_id").select(F.col("page_id").alias("again"), "first_id", "same").distinct())
-    rows = pages.join(repeats, (F.col("page_id") == F.col("again")) & (F.col("digest") == F.col("same")), "left")
+               .filter("page_id > first_id or (page_id is null and first_id is not null)").select(F.col("page_id").alias("again"), "first_id", "same").distinct())
+    rows = pages.join(repeats, F.col("page_id").eqNullSafe(F.col("again")) & (F.col("digest") == F.col("same")), "left")
     return stored(rows.select("page_id", "url", "payload", "digest", F.col("first_id").alias("refers_to"))
                   .mapInArrow(_writer(folder, archived_at), "file string, records long"), "archived")
 
 
-def records_of(data: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
+def _frames(file: BinaryIO, dictionary: zstandard.ZstdCompressionDict) -> Iterator[bytes]:
+    """The content of each frame, read a little at a time."""
+    unpacker, rest = zstandard.ZstdDecompressor(dict_data=dictionary), file.read(READ_BYTES)
+    while rest:
+        frame, parts = unpacker.decompressobj(), []
+        while not frame.eof:
+            if not rest and not (rest := file.read(READ_BYTES)):
+                raise ValueError("the file ends within a record")
+            parts.append(frame.decompress(rest))
+            rest = frame.unused_data
+        yield b"".join(parts)
+        rest = rest or file.read(READ_BYTES)
+
+
+def records_of(file: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
     """Each record of an archive file: WARC headers, HTTP headers and payload."""
 
     def headers(lines: bytes) -> dict[str, str]:
         return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
 
-    frame, size = struct.unpack_from("<II", data)
+    frame, size = struct.unpack("<II", file.read(8))
     if frame != DICTIONARY_FRAME:
         raise ValueError("the file doesn't start with a dictionary frame")
-    dictionary = zstandard.ZstdCompressionDict(data[8 : 8 + size])
-    at = 8 + size
-    while at < len(data):
-        unpacker = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        record = unpacker.decompress(memoryview(data)[at:])
-        at = len(data) - len(unpacker.unused_data)
+    for record in _frames(file, zstandard.ZstdCompressionDict(file.read(size))):
         warc, _, rest = record.partition(b"\r\n\r\n")
         warc = headers(warc)
         http, _, payload = rest[: int(warc["Content-Length"])].partition(b"\r\n\r\n")
@@ -139,29 +150,28 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def number(urn: str) -> int | None:
         return int(urn[10:-1]) if urn[10:-1] else None
 
-    for batch in batches:
-        for path in batch.column(0).to_pylist():
-            store, name = fs.FileSystem.from_uri(path)
-            with store.open_input_stream(name, compression=None) as file:
-                data = file.read()
-            rows = []
-            for warc, http, payload in records_of(data):
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+        store, name = fs.FileSystem.from_uri(path)
+        rows = []
+        with store.open_input_stream(name, compression=None) as file:
+            for warc, http, payload in records_of(file):
                 size, digest = int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha256:")
                 if warc["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
                     raise ValueError(f"a payload in {path} isn't the one archived")
                 refers_to = warc.get("WARC-Refers-To")
                 rows.append((number(warc["WARC-Record-ID"]), size, digest, warc["WARC-Type"], refers_to and number(refers_to)))
-            columns, types = zip(*rows, strict=True), [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
 def read_archives(files: DataFrame) -> DataFrame:
     """Per record of the archive ``file``s: page, payload size and digest, record type and response page.
 
-    Every response's payload is compared with its digest.
+    Every response's payload is compared with its digest.  Files are read in
+    parallel, a task each.
     """
-    return files.select("file").repartition(F.col("file")).mapInArrow(_read, _READ)
+    return files.select("file").repartition(max(files.count(), 1)).mapInArrow(_read, _READ)
 
 
 def page_archive_report(spark: SparkSession, folder: str) -> DataFrame:
