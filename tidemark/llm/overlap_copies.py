@@ -31,6 +31,7 @@ LEFT_OUT = 8
 # The union's sketch estimates 0.8 with a standard error under 0.06; this lies five of them below.
 LEAST_ESTIMATE = 0.5
 BLOCK_SHINGLES = 2_000_000
+SIEVE_BITS = 1 << 26  # 8 MB
 _MIX = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -93,21 +94,31 @@ def _cells(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return members.join(blocks, "list").groupBy("node").agg(F.flatten(F.collect_list(cell)).alias("cells"))
 
 
-def _full_sets(shingle_words: int):
-    """The set of each text, once for each of its cells."""
+def _sieve(text_hashes: DataFrame) -> np.ndarray:
+    """A bit for each wanted text, at a place that its hash gives; of fixed size, however many there are."""
+    place = F.pmod("text_hash", F.lit(SIEVE_BITS)) + 1
+    parts = text_hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    sieve = np.zeros(SIEVE_BITS // 8, np.uint8)
+    for part, bits in parts:
+        sieve[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return sieve
+
+
+def _wanted_sets(documents: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The full sets of texts whose bit is set, so that the others needn't be moved to be told apart."""
+    sieve = documents.sparkSession.sparkContext.broadcast(_sieve(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                cells = batch.column(2).slice(row, 1).flatten()
-                hashes = shingle_hashes(batch.column(1)[row].as_buffer().to_pybytes(), shingle_words).tobytes()
-                for at in range(0, len(cells), 64):
-                    some = cells.slice(at, 64)
-                    yield pa.RecordBatch.from_arrays(
-                        [*some.flatten(), pa.array([batch.column(0)[row].as_py()] * len(some), pa.int64()),
-                         pa.array([hashes] * len(some), pa.binary())], ["list", "low", "high", "node", "hashes"])
+            place = batch.column(1).to_numpy() & (SIEVE_BITS - 1)
+            rows = np.flatnonzero(sieve.value[place >> 3] >> (place & 7) & 1)
+            for low in range(0, len(rows), 100):
+                some = batch.take(pa.array(rows[low : low + 100]))
+                sets = [shingle_hashes(data.as_buffer().to_pybytes(), shingle_words).tobytes() for data in some.column(2)]
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(sets, pa.binary())], ["doc_id", "text_hash", "hashes"])
 
-    return run
+    return documents.mapInArrow(run, "doc_id long, text_hash long, hashes binary")
 
 
 def cell_links(nodes: list[int], sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -191,8 +202,9 @@ def like_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     cells = _cells(_lists(sets), sets.select("node", "size"))
     texts = stored(sets.select("node", "of.doc_id", "of.text_hash").join(cells, "node"), "compared")
-    full = docs.join(texts, docs.doc_id.eqNullSafe(texts.doc_id) & (docs.text_hash == texts.text_hash)).select("node", "data", "cells")
-    links = (full.mapInArrow(_full_sets(shingle_words), "list long, low int, high int, node long, hashes binary")
+    found = _wanted_sets(docs, texts, shingle_words)
+    full = found.join(texts, found.doc_id.eqNullSafe(texts.doc_id) & (found.text_hash == texts.text_hash))
+    links = (full.select(F.explode("cells").alias("cell"), "node", "hashes").select("cell.*", "node", "hashes")
              .repartition("list", "low", "high").sortWithinPartitions("list", "low", "high", "node")
              .mapInArrow(_links(percent), "a long, b long"))
     rooted = sets.join(component_roots(links).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
