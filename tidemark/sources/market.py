@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 _PAGE_ARRAY = "array<string>"
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame) -> DataFrame:
     """Each landed page with its elements parsed: ``elements`` is NULL for a bad page.
 
     A page is bad when its status is not 200 or its body is not a JSON array (an
-    error object, cut-off text, text after the array).  Copies of a page (same ``page_id``) count once.
+    error object, cut-off text, text after the array).
     """
     # Inside one more pair of brackets, text after a complete array is an error or a second value.
     whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{_PAGE_ARRAY}>")
     parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
-    return (pages.dropDuplicates(["page_id"])
-            .select("page_id", "batch_id", "page", "fetched_at", "status_code",
-                    F.when(F.col("status_code") == 200, parsed).alias("elements")))
+    return pages.select("page_id", "batch_id", "page", "fetched_at", "status_code",
+                        F.when(F.col("status_code") == 200, parsed).alias("elements"))
+
+
+def page_elements(pages: DataFrame) -> DataFrame:
+    """The parsed pages, of which copies (same ``page_id``) count once."""
+    return parsed_pages(pages.dropDuplicates(["page_id"]))
 
 
 def scan_market_pages(pages: DataFrame) -> DataFrame:
