@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.runs import RUN_LEDGER_SQL
@@ -87,38 +87,49 @@ METRIC_HELP = {
 }
 
 
+def _families(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """One row per metric and row of ``df``, from columns named like the metrics; a NULL value gives no row."""
+    def sample(metric: str, value: Column) -> Column:
+        places = METRIC_DECIMALS[metric]
+        text = value.cast("decimal(38,0)").cast("string") if places == 0 else F.format_string(f"%.{places}f", value.cast("double"))
+        return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("value"), text.alias("text"))
+
+    samples = F.explode(F.array(*[sample(metric, value) for metric, value in values.items()]))
+    return df.select("source", "status", samples.alias("s")).filter("s.value is not null").select("source", "status", "s.*")
+
+
 def metrics_export(runs: DataFrame, coins: DataFrame, logs: DataFrame, as_of: datetime) -> DataFrame:
     """Every metric as a row ``(metric, source, status, value, line)``.
 
     ``line`` is the exposition text ``metric{source="S"} V`` (with ``status`` for
-    run counts), V carrying the metric's decimal places.  All ten families are
-    small grouped aggregates unioned into one frame.
+    run counts), V carrying the metric's decimal places.  Runs, coins and logs are
+    each summed up once, for all of their metrics together.
     """
-    parts = {
-        "etl_runs_total": etl_runs_total(runs),
-        "etl_records_processed_total": etl_records_processed_total(runs),
-        "etl_duration_seconds_avg": etl_duration_seconds_avg(runs),
-        "etl_last_run_timestamp": etl_last_run_timestamp(runs),
-        "etl_failures_24h": etl_failures_24h(runs, as_of),
-        "crypto_coins_total": crypto_coins_total(coins),
-        "crypto_total_market_cap": crypto_total_market_cap(coins),
-        "schema_drift_events_total": schema_drift_events_total(logs),
-        "schema_drift_confidence_avg": schema_drift_confidence_avg(logs),
-        "schema_drift_events_24h": schema_drift_events_24h(logs, as_of),
-    }
-    out = None
-    for metric, df in parts.items():
-        places = METRIC_DECIMALS[metric]
-        status = F.col("status") if "status" in df.columns else F.lit(None).cast("string")
-        text = (F.col("value").cast("decimal(38,0)").cast("string") if places == 0
-                else F.format_string(f"%.{places}f", F.col("value").cast("double")))
-        labels = F.when(status.isNull(), F.format_string('source="%s"', F.col("source"))) \
-            .otherwise(F.format_string('source="%s",status="%s"', F.col("source"), status))
-        part = df.select(F.lit(metric).alias("metric"), "source", status.alias("status"),
-                         F.col("value").cast("double").alias("value"),
-                         F.concat(F.lit(metric), F.lit("{"), labels, F.lit("} "), text).alias("line"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    success, no_status = F.col("status") == "success", F.lit(None).cast("string").alias("status")
+    duration, recent = F.col("duration_seconds").cast("double"), F.col("started_at") >= _since(as_of)
+    by_status = runs.groupBy("source", "status").agg(
+        F.count(F.lit(1)).alias("runs"), F.sum(F.coalesce("records_processed", F.lit(0))).alias("records"), F.sum(duration).alias("seconds"),
+        F.count(duration).alias("timed"), F.max("started_at").alias("last"), F.count_if(recent).alias("recent"))
+    by_source = by_status.groupBy("source").agg(
+        F.sum(F.when(success, F.col("records"))).alias("records"),
+        F.max(F.when(success & (F.col("timed") > 0), F.col("seconds") / F.col("timed"))).alias("mean"),
+        F.max("last").alias("last"), F.max(F.when((F.col("status") == "failed") & (F.col("recent") > 0), F.col("recent"))).alias("failures"))
+    per_coin_source = coins.groupBy("source").agg(F.count(F.lit(1)).alias("coins"), F.coalesce(F.sum("market_cap"), F.lit(0)).alias("cap"))
+    per_log_source = distinct_logs(logs).groupBy("source").agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.avg(F.col("confidence_score").cast("double")), F.lit(0.0)).alias("confidence"),
+        F.count_if(F.col("detected_at") >= _since(as_of)).alias("recent"))
+    out = _families(by_status, {"etl_runs_total": F.col("runs")}).unionByName(_families(by_source.withColumn("status", no_status), {
+        "etl_records_processed_total": F.col("records"), "etl_duration_seconds_avg": F.bround("mean", 2),
+        "etl_last_run_timestamp": F.unix_seconds("last"), "etl_failures_24h": F.col("failures")}))
+    out = out.unionByName(_families(per_coin_source.withColumn("status", no_status), {
+        "crypto_coins_total": F.col("coins"), "crypto_total_market_cap": F.bround("cap", 0)}))
+    out = out.unionByName(_families(per_log_source.withColumn("status", no_status), {
+        "schema_drift_events_total": F.col("events"), "schema_drift_confidence_avg": F.bround("confidence", 3),
+        "schema_drift_events_24h": F.nullif(F.col("recent"), F.lit(0))}))
+    labels = F.when(F.col("status").isNull(), F.format_string('source="%s"', F.col("source"))).otherwise(
+        F.format_string('source="%s",status="%s"', F.col("source"), F.col("status")))
+    return out.select("metric", "source", "status", "value",
+                      F.concat(F.col("metric"), F.lit("{"), labels, F.lit("} "), F.col("text")).alias("line"))
 
 
 def exposition_text(metrics: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tidemark.sources.archive import archive_raw as _archive_raw
 
 MARKET_KEYS = ["batch_id", "ordinal"]
 COIN = list(S.COIN_COLUMNS)
+ARCHIVE_FILE_ROWS = 1_000_000
 REPLAY_FROM = datetime(2026, 11, 3, tzinfo=timezone.utc)
 
 
@@ -46,8 +47,13 @@ def scan_feed_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The archive, written to a folder per source and batch."""
     landing = Landing(spark, root)
-    return _written("archive", _archive_raw(landing.checked, landing.as_of))
+    rows, store = _archive_raw(landing.checked, landing.as_of), StateStore(spark, new_state_root(spark, "report"))
+    # Rows of a batch are brought together first, a few files each, so that not every task writes to every folder.
+    part = F.floor(F.col("ordinal") / ARCHIVE_FILE_ROWS)
+    store.write_batches("archive", rows.repartition("source", "batch", part), ["source", "batch"])
+    return spark.read.schema(rows.schema).parquet(store.path("archive")).select(*rows.columns)
 
 
 def validate_market(spark: SparkSession, root: str) -> DataFrame:
