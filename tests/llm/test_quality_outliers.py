@@ -1,7 +1,9 @@
 import random
 import re
 
-from tidemark.llm.quality_outliers import good_documents, judge_quality, text_counts
+import numpy as np
+
+from tidemark.llm.quality_outliers import LEAST_SPREAD, good_documents, judge_quality, robust_estimates, text_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, distance string"
 
@@ -51,3 +53,34 @@ def test_few_or_no_rows_are_kept(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
     few = [(i, "one two three four five six seven eight nine ten", None, None, "x") for i in range(3)]
     assert [r.kept for r in judge_quality(spark.createDataFrame(few, SCHEMA)).collect()] == [True] * 3
+
+
+def least_determinant(table, starts, rng):
+    """The smallest that steps from many random starts come to."""
+    def spread(rows):
+        matrix = np.cov(rows.T, bias=True)
+        return matrix + np.diag(np.maximum(0, np.square(LEAST_SPREAD) - np.diag(matrix)))
+
+    found = []
+    for _ in range(starts):
+        half = table[rng.choice(len(table), 5, replace=False)]
+        for _ in range(15):
+            off = table - half.mean(0)
+            half = table[np.argsort(np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread(half)), off))[: len(table) // 2]]
+        found.append(np.linalg.det(spread(half)))
+    return min(found)
+
+
+def test_determinant_is_near_the_smallest_of_many_starts(spark):
+    rng = np.random.default_rng(4)
+    wide = np.array(LEAST_SPREAD) * 5
+    mix = rng.normal(0, 1, (4, 4))
+    groups = {"plain": rng.normal(0, wide, (200, 4)), "tilted": rng.normal(0, 1, (200, 4)) @ mix * wide, "same": np.ones((200, 4)),
+              "apart": np.vstack([rng.normal(0, wide, (120, 4)), rng.normal(8 * wide, wide, (80, 4))]),
+              "tight": np.vstack([rng.normal(0, wide, (120, 4)), rng.normal(8 * wide, wide / 9, (80, 4))])}
+    rows = [(name, row.tolist()) for name, table in groups.items() for row in table]
+    got = {r.of: r for r in robust_estimates(spark.createDataFrame(rows, "group string, features array<double>")).collect()}
+    # Near equal outliers have the smallest determinant of all, but the estimate stays with the majority.
+    assert np.all(np.abs(got["tight"].centre) < wide)
+    ratios = {name: got[name].determinant / least_determinant(table, 200, rng) for name, table in groups.items() if name != "tight"}
+    assert max(ratios.values()) < 1.25, ratios

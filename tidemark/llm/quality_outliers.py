@@ -1,8 +1,11 @@
 """Reject documents whose text statistics lie far out for their language and source.
 
 Each group's centre and covariance are minimum-covariance-determinant
-estimates: from the coordinates' medians on, each step keeps the half
-of the rows that are nearest by the last estimate and estimates again from them.
+estimates: each step keeps the half of the rows that are nearest by the last
+estimate and estimates again from them, which lowers the determinant.  Several
+starts take two steps side by side; the one with the smallest determinant goes on
+until that falls no more.  All starts lie around the medians: a minority of near
+equal outliers never becomes the centre, even where its determinant is smaller.
 A step is two grouped aggregates over all rows, so a group may be of any size.
 """
 
@@ -25,7 +28,10 @@ MAX_REPEATED_PERCENT = 20
 
 MIN_GROUP = 50  # smaller groups are judged together, by language or at last all as one
 KEPT_SHARE = 0.5  # nearly half of a group may be outliers
-STEPS = 4
+FIRST_STEPS = 2
+MAX_STEPS = 20  # most groups settle within five
+SETTLED = 0.99  # share of its determinant that an estimate keeps in a step once it has settled
+REACH = 10.0  # in least spreads: where the starts place rows that lie further out
 FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 # Spread that each feature has at least, so that groups of near equal texts reject no small differences.
 LEAST_SPREAD = (0.06, 0.08, 0.12, 0.08)
@@ -97,51 +103,92 @@ def _distance(features: Column, centre: Column, inverse: Column) -> Column:
     return sum(terms[1:], terms[0])
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _inverted(spread: pd.Series) -> pd.Series:
-    """Inverse covariances, each feature's own spread raised to its least."""
+@F.pandas_udf(T.StructType([T.StructField("inverse", T.ArrayType(T.DoubleType())), T.StructField("determinant", T.DoubleType())]))
+def _shape(spread: pd.Series) -> pd.DataFrame:
+    """Inverse and determinant of covariances, each feature's own spread raised to its least."""
     size, least = len(FEATURES), np.square(LEAST_SPREAD)
-    out = []
+    inverses, determinants = [], []
     for flat in spread:
         matrix = np.array(flat, float).reshape(size, size)
         matrix += np.diag(np.maximum(0, least - np.diag(matrix)))
-        out.append(np.linalg.inv(matrix).ravel())
-    return pd.Series(out)
+        inverses.append(np.linalg.inv(matrix).ravel())
+        determinants.append(np.linalg.det(matrix))
+    return pd.DataFrame({"inverse": inverses, "determinant": determinants})
 
 
-def robust_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
+def _covariance(features: Column) -> list[Column]:
+    """Aggregates for the upper half of a covariance matrix; ``_spread`` puts them together."""
+    size = range(len(FEATURES))
+    return [F.covar_pop(features[i], features[j]).alias(f"c{i}{j}") for i in size for j in size if i <= j]
+
+
+def _spread() -> Column:
+    size = range(len(FEATURES))
+    return F.array(*[F.coalesce(F.col(f"c{min(i, j)}{max(i, j)}"), F.lit(0.0)) for i in size for j in size])
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three first estimates per group, all around its medians, that outliers can't draw far.
+
+    Their shapes are round; that of the rows' directions; and that of the rows
+    with each feature held within ``REACH``.
+    """
+    size, f = range(len(FEATURES)), F.col("features")
+    medians = stored(rows.groupBy(F.col("group").alias("of")).agg(
+        *[F.percentile_approx(f[i], 0.5, 1000).alias(f"m{i}") for i in size]).select(
+        "of", F.array(*[f"m{i}" for i in size]).alias("centre")), "medians")
+    off = [(f[i] - F.col("centre")[i]) / LEAST_SPREAD[i] for i in size]
+    length = F.sqrt(sum((o * o for o in off[1:]), off[0] * off[0]))
+    directions = F.array(*[F.when(length > 0, o / length).otherwise(0.0) * REACH * LEAST_SPREAD[i] for i, o in enumerate(off)])
+    held = F.array(*[F.tanh(o / REACH) * REACH * LEAST_SPREAD[i] for i, o in enumerate(off)])
+    placed = rows.join(medians, F.col("group") == F.col("of")).select(
+        "of", "centre", F.posexplode(F.array(directions, held)).alias("start", "placed"))
+    shaped = placed.groupBy("of", "start").agg(F.first("centre").alias("centre"), *_covariance(F.col("placed")))
+    round_ones = medians.select("of", F.lit(2).alias("start"), "centre", F.array(*[F.lit(0.0)] * len(FEATURES) ** 2).alias("spread"))
+    starts = shaped.select("of", "start", "centre", _spread().alias("spread")).unionByName(round_ones)
+    return starts.select("of", "start", "centre", _shape("spread").alias("shape")).select("of", "start", "centre", "shape.*")
+
+
+def _smallest(estimates: DataFrame) -> DataFrame:
+    """Each group's estimate with the smallest determinant."""
+    best = F.min_by(F.struct("start", "centre", "inverse", "determinant"), F.struct("determinant", "start"))
+    return estimates.groupBy("of").agg(best.alias("best")).select("of", "best.*")
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
     """Centre, inverse covariance and scale of the ``features`` of each ``group``.
 
-    A squared distance is to be divided by the scale.  Estimates have a row per
-    group and are written before they are joined, so Spark knows their size and
+    A squared distance is to be divided by the scale.  Estimates have a few rows
+    per group and are written before they are joined, so Spark knows their size and
     moves them to the rows instead of the rows to them, however large a group is.
     """
-    size = len(FEATURES)
-    pairs = [(i, j) for i in range(size) for j in range(size)]
-    f = F.col("features")
-    means = F.array(*[f"m{i}" for i in range(size)]).alias("centre")
-
-    def distances(estimate: DataFrame) -> DataFrame:
-        return rows.join(estimate, F.col("group") == F.col("of")).select(
-            "group", "features", _distance(f, F.col("centre"), F.col("inverse")).alias("distance"))
-
-    medians = rows.groupBy(F.col("group").alias("of")).agg(
-        *[F.percentile_approx(f[i], 0.5, 1000).alias(f"m{i}") for i in range(size)])
-    estimate = stored(medians.select("of", means, _inverted(F.array(*[F.lit(0.0)] * size**2)).alias("inverse")), "estimate")
-    for _ in range(steps):
-        far = distances(estimate)
-        limit = stored(far.groupBy(F.col("group").alias("of")).agg(
-            F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit")), "limit")
-        near = far.join(limit, (F.col("group") == F.col("of")) & (F.col("distance") <= F.col("limit")))
-        sums = near.groupBy(F.col("group").alias("of")).agg(
-            *[F.avg(f[i]).alias(f"m{i}") for i in range(size)],
-            *[F.covar_pop(f[i], f[j]).alias(f"c{i}{j}") for i, j in pairs if i <= j])
-        spread = F.array(*[F.coalesce(F.col(f"c{min(i, j)}{max(i, j)}"), F.lit(0.0)) for i, j in pairs])
-        estimate = stored(sums.select("of", means, _inverted(spread).alias("inverse")), "estimate")
+    size, f = range(len(FEATURES)), F.col("features")
+
+    def distances(estimates: DataFrame) -> DataFrame:
+        return rows.join(estimates, F.col("group") == F.col("of")).select(
+            "of", "start", "features", _distance(f, F.col("centre"), F.col("inverse")).alias("distance"))
+
+    def step(estimates: DataFrame) -> DataFrame:
+        far = distances(estimates)
+        limit = stored(far.groupBy("of", "start").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit")), "limit")
+        near = far.join(limit, ["of", "start"]).filter("distance <= limit")
+        sums = near.groupBy("of", "start").agg(*[F.avg(f[i]).alias(f"m{i}") for i in size], *_covariance(f))
+        return stored(sums.select("of", "start", F.array(*[f"m{i}" for i in size]).alias("centre"), _shape(_spread()).alias("shape"))
+                      .select("of", "start", "centre", "shape.*"), "estimates")
+
+    estimates = stored(_starts(rows), "estimates")
+    for _ in range(FIRST_STEPS):
+        estimates = step(estimates)
+    best = stored(_smallest(estimates), "best")
+    for _ in range(MAX_STEPS - FIRST_STEPS):
+        before = best.select("of", F.col("determinant").alias("before"))
+        best = stored(_smallest(best.unionByName(step(best))), "best")
+        if best.join(before, "of").filter(F.col("determinant") < F.col("before") * SETTLED).isEmpty():
+            break
     # The nearest half understates the spread; the median of all distances mends that.
-    scale = distances(estimate).groupBy(F.col("group").alias("of")).agg(
+    scale = distances(best).groupBy("of").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-    return estimate.join(scale, "of")
+    return best.join(scale, "of").select("of", "centre", "inverse", "scale", "determinant")
 
 
 def _usual_statistics(counted: DataFrame) -> DataFrame:
