@@ -24,6 +24,7 @@ ORACLES = {
     "schema_drift_events_24h": metrics.SCHEMA_DRIFT_EVENTS_24H_SQL,
     "low_confidence_drift": drift.LOW_CONFIDENCE_DRIFT_SQL,
     "drift_trend_daily": drift.DRIFT_TREND_DAILY_SQL,
+    "failure_patterns": runs.FAILURE_PATTERNS_SQL,
     "stale_periods": runs.STALE_PERIODS_SQL,
     "source_health": listings.SOURCE_HEALTH_SQL,
 }

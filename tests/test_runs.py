@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import metrics, runs
 
+from helpers import ts
+
 
 def _ledger(spark, rows):
     return spark.createDataFrame(
@@ -95,3 +97,16 @@ def test_failure_exactly_24h_counts(spark):
     ])
     out = metrics.etl_failures_24h(ledger, datetime(2026, 11, 30)).collect()
     assert [(r.source, r.value) for r in out] == [("csv", 1)]
+
+
+def test_failures_are_grouped_by_their_final_error(spark):
+    # Error messages made up for the test.
+    trace = "Traceback:\n  line 12\r\n\tTimeout after 30 s on port 8080 \n \n"
+    rows = [("csv", "failed", trace, "2026-11-01T00:00:00"), ("csv", "failed", "Timeout after 5 s on port 99", "2026-11-29T12:00:00"),
+            ("feed", "failed", "Timeout after 5 s on port 99", "2026-11-29T00:00:00"), ("csv", "failed", None, "2026-11-28T23:59:59"),
+            ("csv", "failed", " \n", "2026-11-02T00:00:00"), ("csv", "failed", "timeout", "2026-11-30T00:00:00"),
+            ("csv", "success", "timeout", "2026-11-03T00:00:00"), ("csv", "started", None, "2026-11-03T00:00:00")]
+    ledger = spark.createDataFrame([(*r[:3], ts(r[3])) for r in rows], "source string, status string, error_message string, started_at timestamp")
+    got = {(r.source, r.pattern): (r.failures, r.is_new) for r in runs.failure_patterns(ledger, ts("2026-11-30T00:00:00")).collect()}
+    assert got == {("csv", "Timeout after # s on port #"): (2, False), ("feed", "Timeout after # s on port #"): (1, True),
+                   ("csv", ""): (2, False), ("csv", "timeout"): (1, True)}

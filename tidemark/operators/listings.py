@@ -51,6 +51,41 @@ def paginate(df: DataFrame, page: int = 1, per_page: int = 50, order: list[Colum
     return ranked.filter(F.col("position") > start)
 
 
+def deep_page(coins: DataFrame, page: int, per_page: int = 50) -> DataFrame:
+    """The same rows as ``coin_page``, for pages far down a stored coin table.
+
+    Rows are counted by day, then by minute and second where the page begins, so
+    that only the rows from that second on take part in the top-k, and of newer
+    rows only their times are read.  Rows without a time come last.
+    """
+    if page < 1 or not 1 <= per_page <= MAX_PER_PAGE:
+        raise ValueError("page must be >= 1 and per_page between 1 and 100")
+    start = (page - 1) * per_page
+    skip, rows, time = start, coins, F.col("last_updated")
+    for seconds in (86400, 60, 1):
+        step = F.floor(F.unix_seconds(time) / seconds).alias("step")
+        counts = rows.groupBy(step).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("step").desc_nulls_last()).collect()
+        for at, n in counts:
+            if skip < n:
+                break
+            skip -= n
+        else:
+            return coins.limit(0).select(F.lit(0).alias("position"), *COIN)
+        if at is None:
+            rest = coins.filter(time.isNull())
+            break
+        begin, end = [F.timestamp_seconds(F.lit((at + i) * seconds)) for i in (0, 1)]
+        rows, rest = coins.filter((time >= begin) & (time < end)), coins.filter((time < end) | time.isNull())
+    top = rest.orderBy(*newest_first()).limit(skip + per_page)
+    place = F.row_number().over(Window.orderBy(*newest_first()))
+    return top.withColumn("position", (place + (start - skip)).cast("int")).filter(F.col("position") > start).select("position", *COIN)
+
+
+def last_page(coins: DataFrame, per_page: int = 50) -> DataFrame:
+    """The last page of the listing: the coins that have gone longest without an update."""
+    return deep_page(coins, max(1, -(-coins.count() // per_page)), per_page)
+
+
 def coin_page(coins: DataFrame, page: int = 1, per_page: int = 50) -> DataFrame:
     return paginate(coins, page, per_page).select("position", *COIN)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.sequence import with_neighbour
+from tidemark.functions.text import strip
 
 LEDGER_COLUMNS = ("run_id", "source", "status", "records_processed", "records_failed", "duration_seconds",
                   "error_message", "started_at", "completed_at")
@@ -296,3 +297,28 @@ SELECT source, stale_from, stale_to, is_open, (epoch_us(stale_to) - epoch_us(sta
         AND r.completed_at > p.stale_from AND r.completed_at < p.stale_to) AS failed_runs
 FROM periods p WHERE epoch_us(stale_to) - epoch_us(stale_from) > 3600000000
 """
+
+
+def failure_patterns(runs: DataFrame, as_of: datetime) -> DataFrame:
+    """Failed runs by the kind of error behind them, and whether it first came up in the last 24 hours.
+
+    The kind is the last line of the message that isn't blank, its numbers put as
+    '#': a long trace counts under its final error, and ids, ports or times don't
+    tell errors apart.  Runs without a message have the pattern ''.
+    """
+    lines = F.translate(strip(F.coalesce("error_message", F.lit(""))), "\r", "\n")
+    pattern = F.regexp_replace(strip(F.substring_index(lines, "\n", -1)), "[0-9]+", "#")
+    return (runs.filter("status = 'failed'").groupBy("source", pattern.alias("pattern"))
+            .agg(F.count(F.lit(1)).alias("failures"), F.min("started_at").alias("first_failure"), F.max("started_at").alias("last_failure"))
+            .withColumn("is_new", F.col("first_failure") >= F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 24 HOURS")))
+
+
+FAILURE_PATTERNS_SQL = f"""
+WITH ledger AS ({RUN_LEDGER_SQL}),
+failed AS (SELECT source, started_at, regexp_replace(coalesce(error_message, ''), '^\\s+|\\s+$', '', 'g') AS message
+           FROM ledger WHERE status = 'failed')
+SELECT source, regexp_replace(trim(string_split(message, chr(10))[-1]), '[0-9]+', '#', 'g') AS pattern, count(*) AS failures,
+       min(started_at) AS first_failure, max(started_at) AS last_failure,
+       min(started_at) >= TIMESTAMPTZ '2026-11-29 00:00:00+00' AS is_new
+FROM failed GROUP BY ALL
+"""

@@ -83,7 +83,7 @@ class Backfill(Ingestion):
 
         # A later load wins over an earlier one, whatever the order of arrival.
         newest = F.max_by(F.struct(*VALUES, "arrival", "first_seen"), "load_day").alias("row")
-        self._upsert(records.coin_rows(checked), winners=days.groupBy(*KEY).agg(newest).select(*KEY, "row.*"))
+        self._upsert(ALL, records.coin_rows(checked), winners=days.groupBy(*KEY).agg(newest).select(*KEY, "row.*"))
         runs = self.store.write_version("day_runs", self._day_runs(loads.join(report, LOAD), F.lit("success")))
         self._checkpoint_all(runs, fetches)
         self.store.write_rows("runs", runs)

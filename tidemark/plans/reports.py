@@ -390,3 +390,7 @@ def drift_trend_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_periods(spark: SparkSession, root: str) -> DataFrame:
     return runs.stale_periods(_ledger(spark, root), DEFAULT_AS_OF)
+
+
+def failure_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return runs.failure_patterns(_ledger(spark, root), DEFAULT_AS_OF)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import entities, records, upsert, validation
+from tidemark.operators import entities, listings, records, upsert, validation
 from tidemark.operators.upsert import KEY
 from tidemark.plans.landing import Landing
 from tidemark.plans.state import StateStore
@@ -53,6 +53,11 @@ class StoredLoad:
         return self.store.write_version("mappings", entities.link_entities(self.coins).join(linked, KEY))
 
 
+def last_coin_page(spark: SparkSession, root: str) -> DataFrame:
+    """The last page of the coin listing, found in the stored coin table without sorting the pages before it."""
+    return listings.last_page(StoredLoad(spark, root).coins)
+
+
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records per source and reason; a record counts under each of its reasons."""
     reasons = StoredLoad(spark, root).rejects.select("source", F.explode("reasons").alias("reason"))
