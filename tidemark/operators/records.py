@@ -104,8 +104,8 @@ def _archive_id(field: str) -> Column:
     return F.when(~_kind(field).isin("absent", "null"), _text(field))
 
 
-def check_market(scanned: DataFrame) -> DataFrame:
-    """Validation, mapped values and column rules of scanned market records."""
+def check_market(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Validation, mapped values and column rules of scanned market records; columns in ``keep`` stay."""
     fields = list(S.MARKET_EXPECTED_FIELDS)
     df = with_json_fields(scanned, "raw", fields)
     parsed_ts = F.when(_kind(S.MARKET_TIME_FIELD) == "string", parse_timestamp_text(_text(S.MARKET_TIME_FIELD)))
@@ -121,7 +121,7 @@ def check_market(scanned: DataFrame) -> DataFrame:
     order = _arrival(F.lit(None), F.lit(""), F.col("batch_id"), F.col("ordinal"))
     df = df.select(
         F.lit(S.MARKET).alias("source"), F.col("batch_id").cast("string").alias("batch"), "ordinal",
-        "batch_id", "page", "fetched_at", "raw",
+        "batch_id", "page", "fetched_at", "raw", *keep,
         F.coalesce(_archive_id("id"), F.lit("unknown")).alias("archive_id"),
         _error_list(sorted(checks)).alias("errors"),
         _text("id").alias("external_id"),

@@ -6,24 +6,27 @@ to the service's usual values (``as_of`` is the end of the landed activity).
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
 from tidemark.functions.jsonvalues import top_level_keys
-from tidemark.operators import (drift, entities, history, incremental, listings, metrics, normalize, records, runs, source_spec,
-                                validation)
+from tidemark.operators import (assets, drift, entities, field_profile, history, incremental, listings, metric_history, metrics, normalize,
+                                records, runs, source_spec, validation)
 from tidemark.plans.landing import DEFAULT_AS_OF, Landing
 from tidemark.plans.state import StateStore
 from tidemark.session import new_state_root
 from tidemark.sources.archive import archive_raw as _archive_raw
+from tidemark.sources.csv_files import file_headers
+from tidemark.sources.market import page_records
 
 MARKET_KEYS = ["batch_id", "ordinal"]
 COIN = list(S.COIN_COLUMNS)
 ARCHIVE_FILE_ROWS = 1_000_000
 REPLAY_FROM = datetime(2026, 11, 3, tzinfo=timezone.utc)
+HISTORY = (date(2026, 9, 2), date(2026, 11, 30))
 
 
 def _written(table: str, rows: DataFrame) -> DataFrame:
@@ -347,6 +350,25 @@ def metrics_export(spark: SparkSession, root: str) -> DataFrame:
                                   landing.tables.drift_logs, landing.as_of)
 
 
+def metrics_history(spark: SparkSession, root: str, first: date = HISTORY[0], last: date = HISTORY[1]) -> DataFrame:
+    """Every metric at every midnight from ``first`` to ``last``, as it would have been exported then."""
+    landing = Landing(spark, root)
+    tables, never = landing.tables, F.lit(None).cast("timestamp")
+    store = StateStore(spark, new_state_root(spark, "report"))
+
+    def rows(checked: DataFrame, seen_at: Column, hidden_at: Column) -> DataFrame:
+        return checked.filter("loadable").select("source", "external_id", "market_cap", "arrival", seen_at.alias("seen_at"), hidden_at.alias("hidden_at"))
+
+    market = records.check_market(page_records(tables.market_pages), keep=("hidden_at",))
+    # Lines give no records until their file's header has landed.
+    headers = file_headers(tables.csv_lines).select("file_name", F.col("landed_at").alias("_header_at"))
+    coins = (rows(market, F.col("fetched_at"), F.col("hidden_at"))
+             .unionByName(rows(landing.csv.join(headers, "file_name"), F.greatest("landed_at", "_header_at"), never))
+             .unionByName(rows(landing.feed, F.col("fetched_at"), never)))
+    return metric_history.metrics_history(store.write_version("run_days", metric_history.run_days(tables.run_events, first, last)),
+                                          metric_history.coin_days(coins, first, last), metric_history.drift_days(tables.drift_logs, first, last))
+
+
 # Reports over all landed quotes.
 
 def coin_history(spark: SparkSession, root: str) -> DataFrame:
@@ -358,6 +380,19 @@ def daily_price_bars(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_price_bars(records.coin_rows(validation.unify(landing.market, landing.csv)))
 
 
+def resolve_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Which coins of the market and of CSV files are one asset."""
+    landing, store = Landing(spark, root), StateStore(spark, new_state_root(spark, "assets"))
+    return assets.resolve_assets(records.coin_rows(validation.unify(landing.market, landing.csv)), store.write_version)
+
+
+def consolidated_prices(spark: SparkSession, root: str) -> DataFrame:
+    """One price per asset and day, settled between its coins."""
+    landing, store = Landing(spark, root), StateStore(spark, new_state_root(spark, "prices"))
+    quotes = store.write_version("quotes", records.coin_rows(validation.unify(landing.market, landing.csv)))
+    return assets.consolidated_prices(history.daily_price_bars(quotes), assets.resolve_assets(quotes, store.write_version))
+
+
 def reconcile_quotes(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
     return history.reconcile_quotes(landing.csv, landing.market)
@@ -384,6 +419,15 @@ def drift_all_sources(spark: SparkSession, root: str) -> DataFrame:
     return drift.drift_by_batch(found[0].unionByName(found[1]).unionByName(found[2]))
 
 
+def profile_source_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the sources send or are expected to."""
+    landing = Landing(spark, root)
+    return field_profile.profile_fields(
+        field_profile.json_fields(landing.market_scan, S.MARKET, "fetched_at")
+        .unionByName(field_profile.cell_fields(landing.csv_scan, S.CSV, "landed_at"))
+        .unionByName(field_profile.json_fields(landing.feed_scan, S.FEED, "fetched_at")))
+
+
 def drift_trend_daily(spark: SparkSession, root: str) -> DataFrame:
     return drift.drift_trend_daily(Landing(spark, root).tables.drift_logs)
 

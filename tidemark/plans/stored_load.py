@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import entities, listings, records, upsert, validation
+from tidemark import schemas as S
+from tidemark.operators import entities, listings, records, repair, upsert, validation
 from tidemark.operators.upsert import KEY
 from tidemark.plans.landing import Landing
 from tidemark.plans.state import StateStore
@@ -52,6 +53,33 @@ class StoredLoad:
         linked = records.coin_rows(self.checked).groupBy(*KEY).agg(F.min("first_seen.time").alias("linked_at"))
         return self.store.write_version("mappings", entities.link_entities(self.coins).join(linked, KEY))
 
+    def write_tables(self) -> list[DataFrame]:
+        return [self.rejects, self.coins, self.masters, self.mappings]
+
+
+class RepairedLoad(StoredLoad):
+    """The tables that a full load leaves once rejected records are repaired.
+
+    Repaired records take their own place in the order of arrival: they leave the
+    rejects, and coins, masters and mappings are as if they had never been rejected.
+    """
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        parts = [repair.repair_measures(self.landing.market, S.MARKET_MEASURES), repair.repair_measures(self.landing.csv, S.CSV_MEASURES),
+                 self.landing.feed.withColumn("lost", F.lit(None).cast("array<string>"))]
+        columns = [*validation.unify(self.landing.csv).columns, "lost"]
+        return self.store.write_version("checked", reduce(DataFrame.unionByName, [p.select(*columns) for p in parts]))
+
+
+def reprocess_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected records that load once their unusable measures are emptied, and whether each is its coin's row now."""
+    load = RepairedLoad(spark, root)
+    load.write_tables()
+    latest = records.coin_rows(load.checked).groupBy(*KEY).agg(F.max("arrival").alias("_latest"))
+    return load.checked.filter("lost is not null").join(latest, KEY).select(
+        *RECORD, *S.COIN_COLUMNS[1:], "lost", (F.col("arrival") == F.col("_latest")).alias("is_current"))
+
 
 def last_coin_page(spark: SparkSession, root: str) -> DataFrame:
     """The last page of the coin listing, found in the stored coin table without sorting the pages before it."""

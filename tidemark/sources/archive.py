@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def archive_raw(checked: DataFrame, as_of: datetime) -> DataFrame:
-    """One archive row per scanned record: its id as text or 'unknown', its raw JSON, the load time."""
+def archive_raw(checked: DataFrame, as_of: datetime, *more: Column) -> DataFrame:
+    """One archive row per scanned record: its id as text or 'unknown', its raw JSON, the load time, and ``more``."""
     return checked.select("source", "batch", "ordinal", F.col("archive_id").alias("external_id"),
-                          F.col("raw").alias("raw_json"), F.lit(as_of).cast("timestamp").alias("ingested_at"))
+                          F.col("raw").alias("raw_json"), F.lit(as_of).cast("timestamp").alias("ingested_at"), *more)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
