@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
-from tidemark.functions.sequence import with_neighbour, with_position
+from tidemark.functions.sequence import with_neighbour
 from tidemark.functions.text import strip
+from tidemark.operators.assets import Write
 from tidemark.operators.upsert import KEY, VALUES, latest_per_key
 
 BATCHES_TOGETHER = 256
+BUSY_COIN_ROWS = 1_000_000
 
 
 def _landing_part() -> Column:
@@ -19,19 +21,40 @@ def _landing_part() -> Column:
                       F.floor(F.col("arrival.a") / BATCHES_TOGETHER))
 
 
-def coin_history(coin_rows: DataFrame) -> DataFrame:
+def coin_history(coin_rows: DataFrame, write: Write = lambda _, rows: rows, busy: int = BUSY_COIN_ROWS) -> DataFrame:
     """All versions of every coin, each with the time from which and until which it was current.
 
     A record that repeats the values of the one before it starts no version.  The
     versions without an end are the current coin table.
+
+    A coin's rows are compared in one task, those of a coin with over ``busy`` rows
+    part by part, so that few parts need their neighbours.  ``write`` stores the rows
+    and the versions' starts, which are each read more than once.
     """
-    values = F.struct(*VALUES)
-    rows = coin_rows.select(*S.COIN_COLUMNS, "arrival", F.col("first_seen.time").alias("valid_from"))
-    compared = with_neighbour(rows, KEY, _landing_part(), ["arrival"], values, "_before")
-    starts = compared.filter(~values.eqNullSafe(F.col("_before"))).drop("_before")
-    numbered = with_position(starts, _landing_part(), [F.col("arrival")], False, "version", KEY)
-    ended = with_neighbour(numbered, KEY, _landing_part(), ["arrival"], F.col("valid_from"), "valid_to", "next")
-    return ended.select(*KEY, F.col("version").cast("bigint").alias("version"), *VALUES, "valid_from", "valid_to")
+    rows = write("coin_rows", coin_rows.select(*S.COIN_COLUMNS, "arrival", F.col("first_seen.time").alias("valid_from")))
+    large = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > busy)
+    parted = (rows.join(F.broadcast(large), KEY, "left")
+              .withColumn("_part", F.when(F.col("_rows").isNotNull(), _landing_part()).otherwise(0)).drop("_rows"))
+    part, values = [*KEY, "_part"], F.struct(*VALUES)
+    in_part = Window.partitionBy(*part).orderBy("arrival")
+    # The first row of a part stays for now; where it repeats the part before, it goes below.
+    kept = (parted.withColumn("_before", F.lag(values).over(in_part)).filter(~values.eqNullSafe(F.col("_before"))).drop("_before"))
+    starts = write("version_starts", kept.withColumn("_nth", F.row_number().over(in_part))
+                   .withColumn("_until", F.lead("valid_from").over(in_part)))
+    coin_parts = Window.partitionBy(*KEY).orderBy("_part")
+    ends = (starts.groupBy(*part).agg(F.min_by(values, "arrival").alias("_first"), F.max_by(values, "arrival").alias("_last"),
+                                      F.min_by(F.struct("valid_from", "_until"), "arrival").alias("_times"),
+                                      F.count(F.lit(1)).alias("_n"))
+            .withColumn("_repeats", F.coalesce(F.col("_first").eqNullSafe(F.lag("_last").over(coin_parts)), F.lit(False)).cast("int")))
+    earlier = coin_parts.rowsBetween(Window.unboundedPreceding, -1)
+    later = coin_parts.rowsBetween(1, Window.unboundedFollowing)
+    first_start = F.when(F.col("_repeats") == 0, F.col("_times.valid_from")).otherwise(F.col("_times._until"))
+    places = ends.select(*part, "_repeats", "_n",
+                         (F.coalesce(F.sum(F.col("_n") - F.col("_repeats")).over(earlier), F.lit(0)) - F.col("_repeats")).alias("_offset"),
+                         F.first(first_start, ignorenulls=True).over(later).alias("_next"))
+    return starts.join(places, part).filter(F.col("_nth") > F.col("_repeats")).select(
+        *KEY, (F.col("_offset") + F.col("_nth")).cast("bigint").alias("version"), *VALUES, "valid_from",
+        F.when(F.col("_nth") < F.col("_n"), F.col("_until")).otherwise(F.col("_next")).alias("valid_to"))
 
 
 def daily_price_bars(coin_rows: DataFrame) -> DataFrame:
@@ -49,12 +72,12 @@ def daily_price_bars(coin_rows: DataFrame) -> DataFrame:
                  F.max_by("volume_24h", "last_updated").alias("volume_24h"), F.count(F.lit(1)).alias("quotes")))
 
 
-def reconcile_quotes(csv: DataFrame, market: DataFrame) -> DataFrame:
+def reconcile_quotes(csv: DataFrame, market: DataFrame, write: Write = lambda _, rows: rows) -> DataFrame:
     """Each CSV quote beside the market's latest price of the same asset up to that time.
 
     An asset is a symbol together with a name.  Both sources' quotes are put in one
     order per asset, where the nearest market quote before a CSV quote is its
-    partner; no pairs are formed.
+    partner; no pairs are formed.  ``write`` stores the quotes, which are read twice.
     """
     def quotes(checked: DataFrame, side: int, file_name: Column, line_no: Column) -> DataFrame:
         return checked.filter("loadable and current_price is not null and name is not null").select(
@@ -62,8 +85,8 @@ def reconcile_quotes(csv: DataFrame, market: DataFrame) -> DataFrame:
             "last_updated", F.lit(side).alias("_side"), "arrival", "external_id", "current_price",
             file_name.alias("file_name"), line_no.alias("line_no"))
 
-    both = quotes(market, 0, F.lit(None).cast("string"), F.lit(None).cast("bigint")).unionByName(
-        quotes(csv, 1, F.col("file_name"), F.col("line_no").cast("bigint")))
+    both = write("quotes", quotes(market, 0, F.lit(None).cast("string"), F.lit(None).cast("bigint")).unionByName(
+        quotes(csv, 1, F.col("file_name"), F.col("line_no").cast("bigint"))))
     offered = F.when(F.col("_side") == 0, F.struct("external_id", "current_price", "last_updated"))
     matched = with_neighbour(both, ["_symbol", "_name"], F.date_trunc("day", "last_updated"),
                              ["last_updated", "_side", "arrival"], offered, "_market", ignore_nulls=True)
