@@ -1,7 +1,6 @@
 """Steps that must not gather most rows in one task, nor read the landed tables more than once."""
 
 import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tidemark.sources.csv_files import scan_csv_records
 from tidemark.sources.market import scan_market_pages
 from tidemark.streaming.landing_stream import LandingStream
 
-from helpers import coin, csv_lines, market_pages
+from helpers import coin, csv_lines, feed_pages, market_pages
 
 LANDED = {"market_pages.parquet", "csv_lines.parquet", "feed_pages.parquet"}
 
@@ -37,6 +36,27 @@ def _pages(spark, n=20):
                                 for i in range(n)])
 
 
+@pytest.fixture()
+def landed(spark, scratch):
+    """A folder of small landed tables, with a coin that changes its symbol."""
+    root = f"{scratch}/land"
+    renamed = market_pages(spark, [(99, 999, 1, "2026-09-30T00:00:00", 200, [coin("eth", "ether", price=3.0)])])
+    header = "id,symbol,name,price,timestamp"
+    tables = {
+        "market_pages": _pages(spark).unionByName(renamed),
+        "csv_lines": csv_lines(spark, {"q.csv": [header, "b,BTC,Bitcoin,2,2026-09-02T00:00:00Z", "n,NEW,New,1,2026-09-02T00:00:00Z"]}),
+        "feed_pages": feed_pages(spark, [(1, "2026-09-01T00:00:00", 200, {"items": [
+            {"id": "x", "url": "u", "title": "t", "date_published": "2026-09-01T00:00:00Z"}]})]),
+        "master_entities": spark.createDataFrame([("BTC", "Bitcoin", "cryptocurrency", "csv")], "canonical_symbol string, canonical_name string, "
+                                                 "entity_type string, primary_source string").selectExpr(
+            "*", "timestamp'2026-01-01' as created_at", "timestamp'2026-01-02' as updated_at"),
+        "etl_checkpoints": spark.createDataFrame([], "source string, last_cursor string, last_successful_run timestamp, "
+                                                 "records_processed bigint, status string, error_message string, updated_at timestamp")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
 def _parts(df):
     return df.select(F.spark_partition_id().alias("p")).distinct().count()
 
@@ -45,6 +65,12 @@ def _rows(df):
     return sorted(map(str, df.collect()))
 
 
+def test_records_with_the_same_fields_are_scored_in_several_tasks(spark, as_written):
+    found = drift.drift_reports(scan_market_pages(_pages(spark)), reports.MARKET_KEYS)
+    assert found.count() == 40 and _parts(drift.drift_score(found, reports.MARKET_KEYS)) > 2
+    assert _parts(drift.drift_warnings(found, reports.MARKET_KEYS)) > 2
+
+
 def test_history_of_busy_coins_is_the_same_in_parts(spark):
     rows = records.coin_rows(records.check_market(scan_market_pages(_pages(spark))))
     whole = history.coin_history(rows)
