@@ -84,3 +84,12 @@ def test_page_bodies_and_lines_are_shuffled_once(spark, as_written):
         plan = scan._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
     assert "line#" not in plan.split("Exchange hashpartitioning")[0].replace("_first_line#", "")
+
+
+def test_archive_of_one_batch_is_written_by_several_tasks(spark, scratch, landed, as_written):
+    spec = SourceSpec(name="own", id_field="id", symbol_field="id", timestamp="t", measures={})
+    rows = spark.range(0, 400, 1, 4).select(F.col("id").alias("ordinal"), F.to_json(F.struct(
+        F.col("id").cast("string").alias("id"), F.lit("2026-09-01T00:00:00Z").alias("t"))).alias("raw"))
+    load = Ingestion(spark, landed, f"{scratch}/state")
+    assert load.load_records(rows, spec).count() == 400
+    assert len(glob.glob(f"{scratch}/state/archive/**/*.parquet", recursive=True)) > 1
