@@ -93,3 +93,10 @@ def test_archive_of_one_batch_is_written_by_several_tasks(spark, scratch, landed
     load = Ingestion(spark, landed, f"{scratch}/state")
     assert load.load_records(rows, spec).count() == 400
     assert len(glob.glob(f"{scratch}/state/archive/**/*.parquet", recursive=True)) > 1
+
+
+def test_stream_checks_the_records_of_a_micro_batch_once(spark, scratch):
+    _pages(spark).write.parquet(f"{scratch}/land/market_pages.parquet")
+    stream = LandingStream(spark, f"{scratch}/land", f"{scratch}/state")
+    stream.run(tables=("market_pages",))
+    assert stream.coins().count() == 2 and stream.store.read_latest("checked").count() == 40
