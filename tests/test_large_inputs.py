@@ -78,6 +78,14 @@ def test_history_of_busy_coins_is_the_same_in_parts(spark):
     assert {r.version for r in whole.filter("external_id = 'eth'").collect()} == {1}
 
 
+def test_masters_and_coins_follow_from_the_ends_of_each_coin(spark, landed):
+    landing = Landing(spark, landed)
+    ends = entities.coin_ends(landing.coin_rows)
+    assert _rows(upsert.current_coins(ends)) == _rows(landing.coins)
+    masters = [entities.build_master_entities(rows, landing.tables.master_entities, entities.known_names(spark)) for rows in (ends, landing.coin_rows)]
+    assert _rows(masters[0]) == _rows(masters[1])
+
+
 def test_page_bodies_and_lines_are_shuffled_once(spark, as_written):
     lines = csv_lines(spark, {"q.csv": ["id,symbol", "a,b"]})
     for scan in (scan_market_pages(_pages(spark)), scan_csv_records(lines)):
