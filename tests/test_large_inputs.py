@@ -78,6 +78,12 @@ def test_history_of_busy_coins_is_the_same_in_parts(spark):
     assert {r.version for r in whole.filter("external_id = 'eth'").collect()} == {1}
 
 
+def test_landed_rows_are_stored_where_a_report_needs_them_twice(spark, landed):
+    for report in (reports.entity_counts, reports.multi_source_entities, reports.reconcile_quotes, reports.drift_all_sources):
+        found = report(spark, landed)
+        assert not found.isEmpty() and not any(f"/{table}/" in f for f in found.inputFiles() for table in LANDED), report.__name__
+
+
 def test_masters_and_coins_follow_from_the_ends_of_each_coin(spark, landed):
     landing = Landing(spark, landed)
     ends = entities.coin_ends(landing.coin_rows)
