@@ -114,3 +114,11 @@ def test_stream_checks_the_records_of_a_micro_batch_once(spark, scratch):
     stream = LandingStream(spark, f"{scratch}/land", f"{scratch}/state")
     stream.run(tables=("market_pages",))
     assert stream.coins().count() == 2 and stream.store.read_latest("checked").count() == 40
+
+
+def _plan(df, kind="optimizedPlan"):
+    return getattr(df._jdf.queryExecution(), kind)().toString()
+
+
+def test_market_pages_are_parsed_once(spark):
+    assert _plan(scan_market_pages(_pages(spark))).count("from_json(") == 1
