@@ -122,3 +122,12 @@ def _plan(df, kind="optimizedPlan"):
 
 def test_market_pages_are_parsed_once(spark):
     assert _plan(scan_market_pages(_pages(spark))).count("from_json(") == 1
+
+
+def test_csv_lines_are_shuffled_before_they_are_split(spark, as_written):
+    scanned = scan_csv_records(csv_lines(spark, {"a.csv": ["id,id,name", "1,2,\"x, y\"", "3"], "b.csv": ["id,name", "4,z,more", "5"]}))
+    moved = _plan(scanned, "executedPlan").rpartition("Exchange")[2]
+    assert "line#" in moved and "split(" not in moved
+    rows = {(r.file_name, r.line_no): r.cells for r in scanned.collect()}
+    assert rows == {("a.csv", 2): {"id": "1", "name": "x, y"}, ("a.csv", 3): {"id": "3"},
+                    ("b.csv", 2): {"id": "4", "name": "z"}, ("b.csv", 3): {"id": "5"}}
