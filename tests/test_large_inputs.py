@@ -131,3 +131,11 @@ def test_csv_lines_are_shuffled_before_they_are_split(spark, as_written):
     rows = {(r.file_name, r.line_no): r.cells for r in scanned.collect()}
     assert rows == {("a.csv", 2): {"id": "1", "name": "x, y"}, ("a.csv", 3): {"id": "3"},
                     ("b.csv", 2): {"id": "4", "name": "z"}, ("b.csv", 3): {"id": "5"}}
+
+
+def test_checks_are_compiled(spark):
+    rows = spark.createDataFrame([("a.csv", 2, 0, None, {"id": "1", "price": "much"})],
+                                 "file_name string, line_no bigint, index bigint, landed_at timestamp, cells map<string,string>")
+    errors = records.check_csv(rows).select("errors")
+    assert "lambda" not in _plan(errors)
+    assert errors.first().errors == ["name", "price", "symbol", "timestamp"]
