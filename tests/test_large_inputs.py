@@ -10,6 +10,7 @@ from tidemark.operators.source_spec import SourceSpec
 from tidemark.plans import reports
 from tidemark.plans.ingest import Ingestion
 from tidemark.plans.landing import Landing
+from tidemark.plans.state import StateStore
 from tidemark.sources.csv_files import scan_csv_records
 from tidemark.sources.market import scan_market_pages
 from tidemark.streaming.landing_stream import LandingStream
@@ -139,3 +140,9 @@ def test_checks_are_compiled(spark):
     errors = records.check_csv(rows).select("errors")
     assert "lambda" not in _plan(errors)
     assert errors.first().errors == ["name", "price", "symbol", "timestamp"]
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    StateStore(spark, f"{scratch}/state").write_version("rows", spark.range(3))
+    files = glob.glob(f"{scratch}/state/rows/v=0/part-*")
+    assert files and all(f.endswith(".zstd.parquet") for f in files)

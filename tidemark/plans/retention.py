@@ -20,7 +20,7 @@ from tidemark.operators import records, upsert, validation
 from tidemark.operators.upsert import KEY, latest_per_key
 from tidemark.plans.state import StateStore
 from tidemark.plans.stored_load import RECORD, StoredLoad
-from tidemark.sources.archive import archive_raw
+from tidemark.sources.archive import COMPRESSION, archive_raw
 
 RETENTION = timedelta(days=30)
 _PRUNED = re.compile(r"^before=(-?\d+)$")
@@ -61,7 +61,7 @@ class RetainedArchive:
         expired = self.read().filter((F.col("day") <= F.lit(before.date())) & (F.col("arrived_at") < F.lit(before)))
         # A pruning that was cut off is written again in full.
         expired.join(needed.select(*RECORD), RECORD, "left_semi").write.mode("overwrite").parquet(
-            f"{self.store.path('archive_kept')}/before={end}")
+            f"{self.store.path('archive_kept')}/before={end}", compression=COMPRESSION)
 
 
 def coins_from_archive(archive: DataFrame) -> DataFrame:
