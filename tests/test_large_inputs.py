@@ -146,3 +146,10 @@ def test_stored_tables_are_compressed_well(spark, scratch):
     StateStore(spark, f"{scratch}/state").write_version("rows", spark.range(3))
     files = glob.glob(f"{scratch}/state/rows/v=0/part-*")
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_csv_lines_are_ordered_once(spark, as_written):
+    scanned = scan_csv_records(csv_lines(spark, {"a.csv": ["id", "1", "", "2"]}))
+    plan = _plan(scanned, "executedPlan")
+    assert plan.count("Window [") == 1 and "Aggregate" not in plan
+    assert {(r.line_no, r["index"]) for r in scanned.collect()} == {(2, 0), (4, 1)}
