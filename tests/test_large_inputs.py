@@ -12,7 +12,7 @@ from tidemark.plans.ingest import Ingestion
 from tidemark.plans.landing import Landing
 from tidemark.plans.state import StateStore
 from tidemark.sources.csv_files import scan_csv_records
-from tidemark.sources.market import scan_market_pages
+from tidemark.sources.market import batch_outcomes, scan_market_pages
 from tidemark.streaming.landing_stream import LandingStream
 
 from helpers import coin, csv_lines, feed_pages, market_pages
@@ -153,3 +153,14 @@ def test_csv_lines_are_ordered_once(spark, as_written):
     plan = _plan(scanned, "executedPlan")
     assert plan.count("Window [") == 1 and "Aggregate" not in plan
     assert {(r.line_no, r["index"]) for r in scanned.collect()} == {(2, 0), (4, 1)}
+
+
+def test_outcomes_of_batches_move_no_page_bodies(spark, as_written):
+    assert "from_json(" in _plan(batch_outcomes(_pages(spark)), "executedPlan").rpartition("Exchange")[2]
+
+
+def test_a_load_stores_its_records_once(spark, scratch, landed):
+    load = Ingestion(spark, landed, f"{scratch}/state")
+    load.load_market()
+    assert not glob.glob(f"{scratch}/state/checked")
+    assert load.store.current_rows("archive").filter("outcome.loadable").count() == 40

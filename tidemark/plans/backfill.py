@@ -31,7 +31,7 @@ def coin_days(coin_rows: DataFrame) -> DataFrame:
 
     A coin has one row per day on which it arrived, however often that was.
     """
-    last = F.max_by(F.struct(*VALUES, "arrival", "first_seen"), "arrival").alias("row")
+    last = F.max_by(F.struct(*VALUES, "arrival"), "arrival").alias("row")
     days = coin_rows.groupBy(*KEY, "load_day").agg(last)
     before = F.lag(F.struct(*[F.col(f"row.{c}") for c in VALUES])).over(Window.partitionBy(*KEY).orderBy("load_day"))
     now = F.struct(*[F.col(f"row.{c}") for c in VALUES])
@@ -82,7 +82,7 @@ class Backfill(Ingestion):
             *LOAD, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in numbers]))
 
         # A later load wins over an earlier one, whatever the order of arrival.
-        newest = F.max_by(F.struct(*VALUES, "arrival", "first_seen"), "load_day").alias("row")
+        newest = F.max_by(F.struct(*VALUES, "arrival"), "load_day").alias("row")
         self._upsert(ALL, records.coin_rows(checked), winners=days.groupBy(*KEY).agg(newest).select(*KEY, "row.*"))
         runs = self.store.write_version("day_runs", self._day_runs(loads.join(report, LOAD), F.lit("success")))
         self._checkpoint_all(runs, fetches)
