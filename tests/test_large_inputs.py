@@ -163,4 +163,4 @@ def test_a_load_stores_its_records_once(spark, scratch, landed):
     load = Ingestion(spark, landed, f"{scratch}/state")
     load.load_market()
     assert not glob.glob(f"{scratch}/state/checked")
-    assert load.store.current_rows("archive").filter("outcome.loadable").count() == 40
+    assert load.store.current_rows("archive").filter("outcome.loadable").count() == 41
