@@ -61,6 +61,16 @@ def test_pruned_archive_still_gives_the_coin_table(spark, data_dir):
     assert archive.read().count() == stored.filter(F.col("arrived_at") >= F.lit(end)).count()
 
 
+def test_archived_records_are_stored_once_and_few_are_moved_to_prune_them(spark, data_dir):
+    load, archive, _ = retention.pruned_load(spark, os.path.join(data_dir, "sf0.001"))
+    assert load.store.read_latest("checked") is None
+    rows = archive.read().select(*stored_load.RECORD, "raw_json")
+    needed = rows.filter("ordinal % 50 = 7").select(*stored_load.RECORD)
+    sifted = retention._sifted(rows, needed)
+    assert sifted.join(needed, stored_load.RECORD, "left_semi").count() == needed.count() > 0
+    assert sifted.count() < needed.count() + 5
+
+
 def test_profile_counts_fields_of_all_types(spark):
     found = ['{"a": 1, "b": null, "a": "x"}', '{"a": 1.0, "B": [1]}', '{"a": 1, "b": {"c": 1}}', '{"a": "1", "b": ""}', '[{"a": 5}]', '"a"', "{}"]
     at = datetime(2026, 9, 1)

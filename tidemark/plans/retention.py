@@ -12,20 +12,35 @@ from __future__ import annotations
 import re
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas as S
 from tidemark.operators import records, upsert, validation
-from tidemark.operators.upsert import KEY, latest_per_key
+from tidemark.operators.upsert import latest_per_key
 from tidemark.plans.state import StateStore
 from tidemark.plans.stored_load import RECORD, StoredLoad
 from tidemark.sources.archive import COMPRESSION, archive_raw
 
 RETENTION = timedelta(days=30)
+SIEVE_BITS = 1 << 26
 _PRUNED = re.compile(r"^before=(-?\d+)$")
 
 
+def _sifted(rows: DataFrame, needed: DataFrame) -> DataFrame:
+    """The rows that may be among the ``needed`` records, so that the others need not be moved to find out.
+
+    Each needed record sets a bit at the place that its hash gives.  The bits take 8 MB,
+    however many records are needed; the more there are, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64(*RECORD), F.lit(SIEVE_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = needed.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_bucket", bucket).join(F.broadcast(bits), "_bucket")
+            .filter(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).select(*rows.columns))
+
+
 class RetainedArchive:
     def __init__(self, store: StateStore):
         self.store = store
@@ -33,9 +48,8 @@ class RetainedArchive:
 
     def add(self, rows: DataFrame) -> None:
         """Store archive rows that carry the time they ``arrived_at``; a day that is stored again is replaced."""
-        # Rows of a day are brought together, and busy days are split again by their size.
-        by_day = rows.withColumn("day", F.to_date("arrived_at")).hint("rebalance", "day")
-        self.store.write_batches("archive_days", by_day, ["day"])
+        # Each task writes its rows of a day, as bringing the days together would move all raw text once more.
+        self.store.write_batches("archive_days", rows.withColumn("day", F.to_date("arrived_at")), ["day"])
 
     def _pruned_before(self) -> int | None:
         """End of the latest complete pruning, in microseconds."""
@@ -59,11 +73,19 @@ class RetainedArchive:
         if pruned is not None and pruned >= end:
             return
         expired = self.read().filter((F.col("day") <= F.lit(before.date())) & (F.col("arrived_at") < F.lit(before)))
+        needed = self.store.write_version("needed", needed.select(*RECORD))
         # A pruning that was cut off is written again in full.
-        expired.join(needed.select(*RECORD), RECORD, "left_semi").write.mode("overwrite").parquet(
+        _sifted(expired, needed).join(needed, RECORD, "left_semi").write.mode("overwrite").parquet(
             f"{self.store.path('archive_kept')}/before={end}", compression=COMPRESSION)
 
 
+def _arrival() -> Column:
+    """The place of an archived record in its source's order of arrival."""
+    number = F.when(F.col("source") != S.CSV, F.col("batch").try_cast("bigint"))
+    # Market batches are in the order of their numbers, whenever their pages were fetched.
+    return F.struct(F.when(F.col("source") != S.MARKET, F.col("arrived_at")).alias("t"), number.alias("number"), "batch", "ordinal")
+
+
 def coins_from_archive(archive: DataFrame) -> DataFrame:
     """The current coin table, built anew from archived records alone."""
     def of(source: str, *columns) -> DataFrame:
@@ -83,10 +105,13 @@ def pruned_load(spark: SparkSession, root: str) -> tuple[StoredLoad, RetainedArc
     """A full load whose archive was pruned, and how many records arrived, were deleted and stayed per source and day."""
     load = StoredLoad(spark, root)
     archive, before = RetainedArchive(load.store), load.landing.as_of - RETENTION
-    archive.add(archive_raw(load.checked, load.landing.as_of, F.col("first_seen.time").alias("arrived_at")))
+    # The archive notes which records can be loaded, so that current coins are found without storing the records twice.
+    archive.add(archive_raw(load.landing.checked, load.landing.as_of, F.col("first_seen.time").alias("arrived_at"), F.col("loadable")))
     per_day = ["source", "day"]
     stored = load.store.write_version("archived", archive.read().groupBy(*per_day).agg(F.count(F.lit(1)).alias("archived")))
-    archive.prune(latest_per_key(load.checked.filter("loadable"), values=["batch", "ordinal"]), before)
+    loaded = archive.read().filter("loadable").withColumn("arrival", _arrival())
+    current = latest_per_key(loaded, values=["batch", "ordinal", "arrived_at"])
+    archive.prune(current.filter(F.col("arrived_at") < F.lit(before)), before)
     kept = archive.read().groupBy(*per_day).agg(F.count(F.lit(1)).alias("kept"))
     counts = stored.join(kept, per_day, "left").withColumn("kept", F.coalesce("kept", F.lit(0)))
     return load, archive, counts.select(*per_day, "archived", (F.col("archived") - F.col("kept")).alias("deleted"), "kept")
