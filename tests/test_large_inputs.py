@@ -1,13 +1,14 @@
 """Steps that must not gather most rows in one task, nor read the landed tables more than once."""
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import drift, entities, history, records, upsert
 from tidemark.operators.source_spec import SourceSpec
-from tidemark.plans import reports
+from tidemark.plans import reports, stored_load
 from tidemark.plans.ingest import Ingestion
 from tidemark.plans.landing import Landing
 from tidemark.plans.state import StateStore
@@ -164,3 +165,10 @@ def test_a_load_stores_its_records_once(spark, scratch, landed):
     load.load_market()
     assert not glob.glob(f"{scratch}/state/checked")
     assert load.store.current_rows("archive").filter("outcome.loadable").count() == 41
+
+
+def test_a_load_stores_each_measure_once(spark, scratch, landed):
+    load = Ingestion(spark, landed, f"{scratch}/state")
+    assert load.load_market().count() == 2
+    stored = load.store.read("archive").schema["outcome"].dataType.names
+    assert "current_price" in stored and not {"current_price_v", "current_price_d", "arrival"} & set(stored)
