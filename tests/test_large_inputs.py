@@ -172,3 +172,14 @@ def test_a_load_stores_each_measure_once(spark, scratch, landed):
     assert load.load_market().count() == 2
     stored = load.store.read("archive").schema["outcome"].dataType.names
     assert "current_price" in stored and not {"current_price_v", "current_price_d", "arrival"} & set(stored)
+
+
+def _stored_beside(found, table):
+    """The folder that holds a table which a report's rows are read from."""
+    return next(f for f in found.inputFiles() if f"/{table}/" in f).split(f"/{table}/")[0].removeprefix("file://")
+
+
+def test_prices_store_only_what_they_need_of_a_quote(spark, landed):
+    found = reports.consolidated_prices(spark, landed)
+    quotes = spark.read.parquet(f"{_stored_beside(found, 'quotes')}/quotes/v=0")
+    assert not found.isEmpty() and not {"first_seen", "market_cap"} & set(quotes.columns)
