@@ -183,3 +183,17 @@ def test_prices_store_only_what_they_need_of_a_quote(spark, landed):
     found = reports.consolidated_prices(spark, landed)
     quotes = spark.read.parquet(f"{_stored_beside(found, 'quotes')}/quotes/v=0")
     assert not found.isEmpty() and not {"first_seen", "market_cap"} & set(quotes.columns)
+
+
+def test_replayed_loads_follow_from_one_reading(spark, scratch):
+    good, bad = (lambda i: [coin(i)]), "{}"
+    market_pages(spark, [(1, 1, 1, "2026-11-01T00:00:00", 200, good("a")), (2, 1, 2, "2026-11-01T00:00:00", 200, good("b")),
+                         (3, 1, 2, "2026-11-05T00:00:00", 500, bad), (4, 2, 1, "2026-11-05T00:00:00", 200, good("c"))]
+                 ).write.parquet(f"{scratch}/market_pages.parquet")
+    csv_lines(spark, {"q.csv": ["id,symbol,name,price,timestamp", "d,D,D,1,2026-09-02T00:00:00Z"]}).withColumn(
+        "landed_at", F.when(F.col("line_no") == 1, F.timestamp_seconds(F.lit(1794000000))).otherwise(F.col("landed_at"))
+    ).write.parquet(f"{scratch}/csv_lines.parquet")
+    feed_pages(spark, [(1, "2026-09-01T00:00:00", 200, {"items": []})]).write.parquet(f"{scratch}/feed_pages.parquet")
+    found = reports.ingest_replay_versions(spark, scratch)
+    assert {r.external_id: r.change for r in found.collect()} == {"b": "removed", "c": "added", "d": "added"}
+    assert os.path.exists(f"{_stored_beside(found, 'coins')}/loads")

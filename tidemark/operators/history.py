@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,6 +100,17 @@ def reconcile_quotes(csv: DataFrame, market: DataFrame, write: Write = lambda _,
         F.when(theirs != 0, (ours - theirs) / theirs * 100).alias("difference_pct"))
 
 
+def coins_at(rows: DataFrame, time: datetime) -> DataFrame:
+    """Each coin's current row as it stood at a time (``then``) and with all that has landed (``now``), NULL if it had none.
+
+    A coin row counts from ``seen_at`` until ``hidden_at``, if it has one.
+    """
+    shown = F.col("hidden_at").isNull()
+    counted = (F.col("seen_at") < F.lit(time)) & (shown | (F.col("hidden_at") >= F.lit(time)))
+    return rows.groupBy(*KEY).agg(*[F.max_by(F.struct(*VALUES), F.when(counts, F.col("arrival"))).alias(name)
+                                    for name, counts in (("then", counted), ("now", shown))])
+
+
 def changed_coins(before: DataFrame, after: DataFrame) -> DataFrame:
     """Coins whose row differs between two versions of the coin table, and in which columns."""
     old = before.select(*KEY, F.struct(*VALUES).alias("old"))
