@@ -197,3 +197,9 @@ def test_replayed_loads_follow_from_one_reading(spark, scratch):
     found = reports.ingest_replay_versions(spark, scratch)
     assert {r.external_id: r.change for r in found.collect()} == {"b": "removed", "c": "added", "d": "added"}
     assert os.path.exists(f"{_stored_beside(found, 'coins')}/loads")
+
+
+def test_repairs_store_no_text_and_leave_the_archive_alone(spark, landed):
+    load = stored_load.RepairedLoad(spark, landed)
+    load.write_tables()
+    assert "raw" not in load.checked.columns and load.archive.count() == load.checked.count() == 44

@@ -37,20 +37,25 @@ class StoredLoad:
     def rejects(self) -> DataFrame:
         return self.store.write_version("rejects", validation.split_rejects(self.checked))
 
+    @cached_property
+    def coin_ends(self) -> DataFrame:
+        """The first and last record of each coin, from which coins, masters and mappings follow."""
+        return self.store.write_version("coin_ends", entities.coin_ends(records.coin_rows(self.checked)))
+
     @cached_property
     def coins(self) -> DataFrame:
-        return self.store.write_version("coins", upsert.current_coins(records.coin_rows(self.checked)))
+        return self.store.write_version("coins", upsert.current_coins(self.coin_ends))
 
     @cached_property
     def masters(self) -> DataFrame:
         return self.store.write_version("masters", entities.master_registry(
-            records.coin_rows(self.checked), self.landing.tables.master_entities,
+            self.coin_ends, self.landing.tables.master_entities,
             entities.known_names(self.landing.spark)))
 
     @cached_property
     def mappings(self) -> DataFrame:
         """Each coin's link to its master, with the time its first record landed."""
-        linked = records.coin_rows(self.checked).groupBy(*KEY).agg(F.min("first_seen.time").alias("linked_at"))
+        linked = self.coin_ends.groupBy(*KEY).agg(F.min("first_seen.time").alias("linked_at"))
         return self.store.write_version("mappings", entities.link_entities(self.coins).join(linked, KEY))
 
     def write_tables(self) -> list[DataFrame]:
@@ -68,15 +73,20 @@ class RepairedLoad(StoredLoad):
     def checked(self) -> DataFrame:
         parts = [repair.repair_measures(self.landing.market, S.MARKET_MEASURES), repair.repair_measures(self.landing.csv, S.CSV_MEASURES),
                  self.landing.feed.withColumn("lost", F.lit(None).cast("array<string>"))]
-        columns = [*validation.unify(self.landing.csv).columns, "lost"]
+        columns = [*[c for c in validation.unify(self.landing.csv).columns if c != "raw"], "lost"]
         return self.store.write_version("checked", reduce(DataFrame.unionByName, [p.select(*columns) for p in parts]))
 
+    @cached_property
+    def archive(self) -> DataFrame:
+        """Records as they landed: repairs leave them alone, so their text isn't stored with the repaired ones."""
+        return self.store.write_version("archive", archive_raw(self.landing.checked, self.landing.as_of))
+
 
 def reprocess_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The rejected records that load once their unusable measures are emptied, and whether each is its coin's row now."""
     load = RepairedLoad(spark, root)
     load.write_tables()
-    latest = records.coin_rows(load.checked).groupBy(*KEY).agg(F.max("arrival").alias("_latest"))
+    latest = load.coin_ends.groupBy(*KEY).agg(F.max("arrival").alias("_latest"))
     return load.checked.filter("lost is not null").join(latest, KEY).select(
         *RECORD, *S.COIN_COLUMNS[1:], "lost", (F.col("arrival") == F.col("_latest")).alias("is_current"))
 
