@@ -203,3 +203,8 @@ def test_repairs_store_no_text_and_leave_the_archive_alone(spark, landed):
     load = stored_load.RepairedLoad(spark, landed)
     load.write_tables()
     assert "raw" not in load.checked.columns and load.archive.count() == load.checked.count() == 44
+
+
+def test_last_page_stores_only_coins(spark, landed):
+    found = stored_load.last_coin_page(spark, landed)
+    assert found.count() == 5 and os.listdir(_stored_beside(found, "coins")) == ["coins"]

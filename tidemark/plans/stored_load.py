@@ -93,7 +93,9 @@ def reprocess_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def last_coin_page(spark: SparkSession, root: str) -> DataFrame:
     """The last page of the coin listing, found in the stored coin table without sorting the pages before it."""
-    return listings.last_page(StoredLoad(spark, root).coins)
+    # Only coins are stored: nothing else is read from the records, so they are not kept.
+    store = StateStore(spark, new_state_root(spark, "load"))
+    return listings.last_page(store.write_version("coins", Landing(spark, root).coins))
 
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
